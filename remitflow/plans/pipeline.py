@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from remitflow.functions.paths import path_id
 from remitflow.operators import dimensions, graph, messages
 from remitflow.plans.inputs import TransferInputs
+from remitflow.session import scratch_dir
+from remitflow.sinks.tables import write_text_lines
 
 
 def transfer_paths(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,12 +71,18 @@ def graph_edges_entity(spark: SparkSession, folder: str) -> DataFrame:
     return graph.graph_edges_entity(transfer_paths(spark, folder))
 
 
-def export_path_statements(spark: SparkSession, folder: str) -> DataFrame:
-    return graph.path_statements(transfer_paths(spark, folder))
+def export_path_statements(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Whole-path merge statements, also written as a text file (one per line)."""
+    statements = graph.path_statements(transfer_paths(spark, folder)).persist()
+    write_text_lines(statements.select("statement"), path or scratch_dir(spark, "path-statements"))
+    return statements
 
 
-def export_account_statements(spark: SparkSession, folder: str) -> DataFrame:
-    return graph.account_statements(account_transfers(spark, folder))
+def export_account_statements(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Account-only merge statements, also written as a text file (one per line)."""
+    statements = graph.account_statements(account_transfers(spark, folder)).persist()
+    write_text_lines(statements.select("statement"), path or scratch_dir(spark, "account-statements"))
+    return statements
 
 
 def build_transfer_graph(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,3 +107,49 @@ def reconcile_graph_with_table(spark: SparkSession, folder: str) -> DataFrame:
     return with_ids.join(inp.stored_paths.select("path_id"), "path_id", "left_anti").select(
         "delivery_id", "id", "path_id")
 
+
+
+# Reference SQL (DuckDB dialect) for the dimension loads: strip trailing
+# commas, split on every comma, keep lines with enough cells.
+
+LOAD_CUSTOMERS_SQL = """
+SELECT c[1] AS customer_id, c[2] AS customer_name
+FROM (SELECT string_split(regexp_replace(line, ',+$', ''), ',') AS c FROM customer_lines)
+WHERE len(c) >= 2
+"""
+
+LOAD_ACCOUNTS_SQL = """
+SELECT c[1] AS account_number, c[2] AS customer_id, c[3] AS card_number, c[4] AS expiration
+FROM (SELECT string_split(regexp_replace(line, ',+$', ''), ',') AS c FROM account_lines)
+WHERE len(c) >= 4
+"""
+
+ORPHAN_ACCOUNTS_SQL = f"""
+WITH a AS ({LOAD_ACCOUNTS_SQL}), c AS ({LOAD_CUSTOMERS_SQL})
+SELECT account_number, customer_id FROM a WHERE customer_id NOT IN (SELECT customer_id FROM c)
+"""
+
+CUSTOMER_ACCOUNT_COUNTS_SQL = f"""
+WITH a AS ({LOAD_ACCOUNTS_SQL}), c AS ({LOAD_CUSTOMERS_SQL})
+SELECT c.customer_id, c.customer_name, count(a.account_number) AS accounts
+FROM c LEFT JOIN a ON a.customer_id = c.customer_id
+GROUP BY c.customer_id, c.customer_name
+"""
+
+
+def new_paths_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """How many paths the store lacks first appear on each UTC day of publish time.
+
+    The earliest publish time per path is a partial + final aggregate over
+    the eleven path values, so the hash is computed once per distinct path.
+    """
+    from remitflow.functions.time import utc_date
+    from remitflow.schemas import PATH_VALUE_COLUMNS
+    inp = TransferInputs(spark, folder)
+    matched = inp.matched.filter(F.col("reason").isNull())
+    values = [F.col("amount6").alias("amount") if c == "amount" else F.col(c) for c in PATH_VALUE_COLUMNS]
+    first = (matched.groupBy(*values).agg(F.min("publish_time").alias("_first"))
+             .withColumn("path_id", path_id()))
+    fresh = first.join(inp.stored_paths.select("path_id"), "path_id", "left_anti")
+    return fresh.groupBy(utc_date(F.col("_first")).alias("day")).agg(
+        F.count(F.lit(1)).alias("new_paths"))

@@ -169,3 +169,92 @@ def unmatched_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
                 .otherwise(F.col("nameOrig")))
     return unmatched.groupBy("reason").agg(
         F.count(F.lit(1)).alias("transfers"), F.count_distinct(at_fault).alias("accounts"))
+
+
+# Reference SQL (DuckDB dialect) over the stored transaction table, used by
+# the tests to check the Spark plans above on real tables.
+
+TRANSFER_VOLUME_BY_TYPE_SQL = """
+SELECT type, count(*) AS transfers, sum(amount) AS total_amount, avg(amount) AS avg_amount,
+       min(amount) AS min_amount, max(amount) AS max_amount
+FROM landed_transfers GROUP BY type
+"""
+
+ACCOUNT_OUTFLOW_TOTALS_SQL = """
+SELECT nameOrig, count(*) AS transfers, sum(amount) AS total_amount,
+       count(DISTINCT nameDest) AS distinct_dests
+FROM landed_transfers WHERE nameOrig IS NOT NULL GROUP BY nameOrig
+"""
+
+ACCOUNT_INFLOW_TOTALS_SQL = """
+SELECT nameDest, count(*) AS transfers, sum(amount) AS total_amount,
+       count(DISTINCT nameOrig) AS distinct_origins
+FROM landed_transfers WHERE nameDest IS NOT NULL GROUP BY nameDest
+"""
+
+TOP_SENDERS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY total_amount DESC, nameOrig ASC) AS INTEGER) AS rank,
+       nameOrig, total_amount, transfers
+FROM (SELECT nameOrig, sum(amount) AS total_amount, count(*) AS transfers
+      FROM landed_transfers WHERE nameOrig IS NOT NULL GROUP BY nameOrig)
+QUALIFY rank <= 100
+"""
+
+MUTUAL_TRANSFER_PAIRS_SQL = """
+SELECT least(nameOrig, nameDest) AS account_a, greatest(nameOrig, nameDest) AS account_b,
+       sum(amount) FILTER (WHERE nameOrig < nameDest) AS a_to_b,
+       sum(amount) FILTER (WHERE nameOrig > nameDest) AS b_to_a
+FROM landed_transfers
+WHERE nameOrig IS NOT NULL AND nameDest IS NOT NULL AND nameOrig <> nameDest
+GROUP BY 1, 2
+HAVING count(*) FILTER (WHERE nameOrig < nameDest) > 0 AND count(*) FILTER (WHERE nameOrig > nameDest) > 0
+"""
+
+SELF_TRANSFERS_SQL = """
+SELECT nameOrig AS account, count(*) AS transfers, sum(amount) AS total_amount
+FROM landed_transfers WHERE nameOrig = nameDest GROUP BY nameOrig
+"""
+
+BALANCE_MISMATCHES_SQL = """
+SELECT id, type, amount, oldbalanceOrg, newbalanceOrig, expected, newbalanceOrig - expected AS difference
+FROM (SELECT *, CASE WHEN upper(type) = 'CASH_IN' THEN oldbalanceOrg + amount
+                     ELSE oldbalanceOrg - amount END AS expected
+      FROM landed_transfers WHERE type IS NOT NULL)
+WHERE abs(newbalanceOrig - expected) > 0.01
+"""
+
+FRAUD_RATE_BY_TYPE_SQL = """
+SELECT type, count(*) AS transfers, count(*) FILTER (WHERE isFraud = 1) AS frauds,
+       count(*) FILTER (WHERE isFlaggedFraud = 1) AS flagged,
+       (count(*) FILTER (WHERE isFraud = 1)) / count(*) AS fraud_rate,
+       coalesce(sum(amount) FILTER (WHERE isFraud = 1), 0.0) AS fraud_amount
+FROM landed_transfers GROUP BY type
+"""
+
+FLAG_CONFUSION_MATRIX_SQL = """
+SELECT isFraud, isFlaggedFraud, count(*) AS rows, sum(amount) AS total_amount
+FROM landed_transfers GROUP BY isFraud, isFlaggedFraud
+"""
+
+REPEATED_TRANSACTION_IDS_SQL = """
+SELECT id, sum(n) AS rows, count(*) AS distinct_rows
+FROM (SELECT id, step, type, amount, nameOrig, oldbalanceOrg, newbalanceOrig, nameDest,
+             oldbalanceDest, newbalanceDest, isFraud, isFlaggedFraud, count(*) AS n
+      FROM landed_transfers GROUP BY ALL)
+GROUP BY id HAVING sum(n) > 1
+"""
+
+COMPACTED_TRANSACTIONS_SQL = "SELECT DISTINCT * FROM landed_transfers"
+
+LATEST_ACCOUNT_BALANCE_SQL = """
+WITH rows AS (
+  SELECT CAST(step AS BIGINT) AS step, id, nameOrig, nameDest, newbalanceOrig, newbalanceDest
+  FROM landed_transfers WHERE regexp_full_match(step, '[+-]?[0-9]+')),
+entries AS (
+  SELECT nameOrig AS account, step, id, newbalanceOrig AS balance FROM rows WHERE nameOrig IS NOT NULL
+  UNION ALL
+  SELECT nameDest, step, id, newbalanceDest FROM rows
+  WHERE nameDest IS NOT NULL AND (nameOrig IS NULL OR nameDest <> nameOrig))
+SELECT account, step, id, balance FROM entries
+QUALIFY row_number() OVER (PARTITION BY account ORDER BY step DESC, id DESC, balance DESC) = 1
+"""

@@ -72,4 +72,13 @@ def read_message_stream(spark: SparkSession, path: str, max_files_per_trigger: i
     reader = reader.schema(MESSAGE_SCHEMA).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.format(fmt).load(path)
+    return reader.format(fmt).load(stream_source_path(spark, path))
+
+
+def stream_source_path(spark: SparkSession, path: str) -> str:
+    """A file stream source watches folders; a single file is given as a
+    one-file glob (its last character as a character class)."""
+    from remitflow.sinks.files import is_file
+    if is_file(spark, path):
+        return f"{path[:-1]}[{path[-1]}]"
+    return path
