@@ -114,7 +114,7 @@ def latest_account_balance(rows: DataFrame) -> DataFrame:
         "_step", F.col("step").try_cast("bigint")).filter(F.col("_step").isNotNull())
     sides = F.array(
         F.struct(F.col("nameOrig").alias("account"), F.col("newbalanceOrig").alias("balance")),
-        F.when(F.col("nameDest") != F.col("nameOrig"),
+        F.when(F.col("nameOrig").isNull() | (F.col("nameDest") != F.col("nameOrig")),
                F.struct(F.col("nameDest").alias("account"), F.col("newbalanceDest").alias("balance"))),
     )
     entries = (whole.select("_step", "id", F.inline(sides))
