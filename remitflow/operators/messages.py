@@ -59,9 +59,20 @@ def kept_deliveries(messages: DataFrame) -> DataFrame:
     return deduped.unionByName(without_id)
 
 
+def _computed_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns through a one-row generator.
+
+    Filters cannot be pushed below a generator, so the optimizer never
+    inlines these expressions into later predicates; an expensive
+    expression (decoding, JSON parsing) is then evaluated once per row,
+    however many later expressions refer to it.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))
+
+
 def decode_payload(messages: DataFrame) -> DataFrame:
     """Add ``body``: the payload as UTF-8 text, invalid bytes replaced by U+FFFD."""
-    return messages.withColumn("body", F.expr("make_valid_utf8(cast(payload AS STRING))"))
+    return _computed_once(messages, body=F.expr("make_valid_utf8(cast(payload AS STRING))"))
 
 
 def _blank(text: Column) -> Column:
@@ -76,7 +87,7 @@ def parse_transactions(decoded: DataFrame) -> DataFrame:
     typed fields are meaningful only where ``reason`` is NULL.
     """
     raw = F.from_json(F.col("body"), _RAW_SCHEMA, _JSON_OPTIONS)
-    staged = decoded.withColumn("_raw", raw).withColumn("_keys", F.json_object_keys("body"))
+    staged = _computed_once(decoded, _raw=raw, _keys=F.json_object_keys("body"))
     malformed = (F.col("body").isNull() | F.col("_raw").isNull()
                  | F.col(f"_raw.{_CORRUPT}").isNotNull() | F.col("_keys").isNull())
     unknown = F.exists("_keys", lambda k: ~k.isin(*TRANSACTION_FIELDS))
