@@ -20,6 +20,22 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise an input used several times by a graph job (reliable checkpoint)."""
+    return _checkpoint(df)
+
+
+class _Iterations:
+    """Short lineage for a loop: every state is checkpointed to the shared
+    folder. Reliable checkpoints keep each iteration's plan small (a deep
+    plan is re-analysed on every step) and mean an executor loss never
+    recomputes more than one iteration. Files of the state before last are
+    left to Spark's checkpoint clean-up."""
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        return _checkpoint(df)
+
+
 def undirected_edges(edges: DataFrame) -> DataFrame:
     """Distinct ``(src, dst)`` in both directions, self-loops and NULLs removed."""
     e = edges.select("src", "dst").filter(
@@ -43,19 +59,20 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
     if vertices is not None:
         verts = verts.unionByName(vertices.select(F.col(vertices.columns[0]).alias("vertex")))
     verts = verts.filter(F.col("vertex").isNotNull()).distinct()
+    loop = _Iterations()
     labels = _checkpoint(verts.select("vertex", F.col("vertex").alias("label")))
     for _ in range(max_iterations):
         offered = (und.join(labels, und["src"] == labels["vertex"])
                    .groupBy(F.col("dst").alias("vertex")).agg(F.min("label").alias("_offer")))
         step = (labels.join(offered, "vertex", "left")
-                .select("vertex", F.least("label", F.coalesce("_offer", "label")).alias("label")))
+                .select("vertex", F.col("label").alias("_old"),
+                        F.least("label", F.coalesce("_offer", "label")).alias("label")))
         parent = step.select(F.col("vertex").alias("_p"), F.col("label").alias("_pl"))
-        jumped = (step.join(parent, step["label"] == parent["_p"], "left")
-                  .select("vertex", F.least("label", F.coalesce("_pl", "label")).alias("label")))
-        jumped = _checkpoint(jumped)
-        changed = (jumped.join(labels.withColumnRenamed("label", "_old"), "vertex")
-                   .filter(F.col("label") != F.col("_old")).limit(1).count())
-        labels = jumped
+        jumped = loop.keep(
+            step.join(parent, step["label"] == parent["_p"], "left")
+            .select("vertex", "_old", F.least("label", F.coalesce("_pl", "label")).alias("label")))
+        changed = jumped.filter(F.col("label") != F.col("_old")).count()
+        labels = jumped.drop("_old")
         if changed == 0:
             break
     return labels.select("vertex", F.col("label").alias("component"))
@@ -81,6 +98,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
     state = _checkpoint(verts.join(outdeg, "vertex", "left").select(
         "vertex", F.coalesce("_out", F.lit(0)).alias("_out"), F.lit(1.0 / n).alias("rank")))
     dangling = state.filter(F.col("_out") == 0).agg(F.sum("rank")).first()[0] or 0.0
+    loop = _Iterations()
     for _ in range(max_iterations):
         contrib = (links.join(state.select(F.col("vertex").alias("src"), "rank"), "src")
                    .groupBy(F.col("dst").alias("vertex"))
@@ -89,7 +107,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
         nxt = (state.join(contrib, "vertex", "left")
                .select("vertex", "_out", F.col("rank").alias("_prev"),
                        (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("rank")))
-        nxt = _checkpoint(nxt)
+        nxt = loop.keep(nxt)
         stats = nxt.agg(F.sum(F.abs(F.col("rank") - F.col("_prev"))).alias("moved"),
                         F.sum(F.when(F.col("_out") == 0, F.col("rank"))).alias("dangling")).first()
         state = nxt.drop("_prev")
@@ -107,6 +125,7 @@ def hop_distances(edges: DataFrame, start: str, max_hops: int = 10_000) -> DataF
     spark = edges.sparkSession
     visited = _checkpoint(spark.createDataFrame([(start, 0)], "vertex string, hops int"))
     frontier = visited
+    loop = _Iterations()
     for level in range(1, max_hops + 1):
         reached = (frontier.join(links, frontier["vertex"] == links["src"])
                    .select(F.col("dst").alias("vertex")).distinct()
@@ -115,7 +134,7 @@ def hop_distances(edges: DataFrame, start: str, max_hops: int = 10_000) -> DataF
         frontier = _checkpoint(reached)
         if frontier.limit(1).count() == 0:
             break
-        visited = _checkpoint(visited.unionByName(frontier))
+        visited = loop.keep(visited.unionByName(frontier))
     return visited
 
 
@@ -126,12 +145,14 @@ def label_propagation(edges: DataFrame, iterations: int = 5) -> DataFrame:
     und = _checkpoint(undirected_edges(edges))
     labels = _checkpoint(und.select(F.col("src").alias("vertex")).distinct()
                          .withColumn("label", F.col("vertex")))
+    loop = _Iterations()
     for _ in range(iterations):
         votes = (und.join(labels, und["src"] == labels["vertex"])
                  .groupBy(F.col("dst").alias("vertex"), "label").agg(F.count(F.lit(1)).alias("_n")))
         best = votes.groupBy("vertex").agg(
             F.min_by("label", F.struct((-F.col("_n")).alias("n"), F.col("label").alias("l"))).alias("label"))
-        labels = _checkpoint(best)
+        labels = loop.keep(best)
+        labels.count()
     return labels.select("vertex", F.col("label").alias("community"))
 
 
@@ -160,10 +181,11 @@ def reach_counts(edges: DataFrame, max_iterations: int = 10_000) -> DataFrame:
     reach = _checkpoint(e.groupBy("s", F.bitmap_bucket_number("d").alias("b"))
                         .agg(F.bitmap_construct_agg(F.bitmap_bit_position("d")).alias("bm")))
     total = reach.agg(F.sum(F.bitmap_count("bm"))).first()[0] or 0
+    loop = _Iterations()
     for _ in range(max_iterations):
         spread = (e.join(reach.withColumnRenamed("s", "d"), "d")
                   .select("s", "b", "bm").unionByName(reach))
-        grown = _checkpoint(spread.groupBy("s", "b").agg(F.bitmap_or_agg("bm").alias("bm")))
+        grown = loop.keep(spread.groupBy("s", "b").agg(F.bitmap_or_agg("bm").alias("bm")))
         new_total = grown.agg(F.sum(F.bitmap_count("bm"))).first()[0] or 0
         reach = grown
         if new_total == total:
