@@ -76,6 +76,20 @@ class Dimension:
         its checked size allows, otherwise left to a shuffle join."""
         return F.broadcast(self.df) if self.broadcastable else self.df
 
+    def prepared(self, partitions: int | None = None) -> "Dimension":
+        """A copy for repeated use (one per micro-batch of a stream).
+
+        A broadcastable dimension is cached as it is. A larger one is hash
+        partitioned by its key into ``partitions`` (the session's shuffle
+        partitions by default) and cached, so a join on the key with the same
+        number of partitions only shuffles the other side.
+        """
+        df = self.df
+        if not self.broadcastable:
+            n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            df = df.repartition(n, self.key)
+        return Dimension(df.persist(), self.key, self.rows, self.max_broadcast_rows)
+
 
 def validate_unique(df: DataFrame, key: str, name: str) -> int:
     """Count the rows and fail if any ``key`` repeats. One aggregation job."""
