@@ -198,15 +198,25 @@ def redelivery_stats(messages: DataFrame, kept: DataFrame) -> DataFrame:
 
 
 def late_deliveries(messages: DataFrame, threshold_seconds: float = 60.0,
-                    bucket_size: int = 1 << 20) -> DataFrame:
+                    bucket_size: int | None = None, rows_per_bucket: int = 4_000_000,
+                    max_broadcast_buckets: int = 1_000_000) -> DataFrame:
     """Deliveries published more than ``threshold_seconds`` before the latest
     publish time among all earlier deliveries.
 
     A distributed prefix maximum: deliveries are cut into ranges of
-    ``bucket_size`` consecutive ids; each range computes its own running
-    maximum in one sorted task, and the maximum of all earlier ranges comes
-    from a small per-range summary, so no task ever sees the whole stream.
+    consecutive ids holding about ``rows_per_bucket`` rows each; each range
+    computes its own running maximum in one sorted task, and the maximum of
+    all earlier ranges comes from a small per-range summary (broadcast when
+    it has at most ``max_broadcast_buckets`` rows), so no task ever sees the
+    whole stream.
     """
+    if bucket_size is None:
+        stats = messages.agg(F.min("delivery_id"), F.max("delivery_id"), F.count(F.lit(1))).first()
+        if not stats[2]:
+            bucket_size = 1
+        else:
+            buckets = max(1, -(-stats[2] // rows_per_bucket))
+            bucket_size = max(1, -(-(stats[1] - stats[0] + 1) // buckets))
     df = messages.select("delivery_id", "publish_time",
                          F.floor(F.col("delivery_id") / F.lit(bucket_size)).alias("_b"))
     ts = F.unix_micros(F.col("publish_time"))
@@ -214,9 +224,11 @@ def late_deliveries(messages: DataFrame, threshold_seconds: float = 60.0,
     before = summary.select(
         "_b", F.max("_bmax").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1))
         .alias("_prev"))
+    if summary.limit(max_broadcast_buckets + 1).count() <= max_broadcast_buckets:
+        before = F.broadcast(before)
     inside = Window.partitionBy("_b").orderBy("delivery_id").rowsBetween(Window.unboundedPreceding, -1)
     running = df.withColumn("_run", F.max(ts).over(inside))
-    joined = running.join(F.broadcast(before), "_b", "left")
+    joined = running.join(before, "_b", "left")
     greatest = F.greatest(F.col("_run"), F.col("_prev"))
     lateness = (greatest - ts) / F.lit(1_000_000.0)
     return (joined.withColumn("lateness_seconds", lateness)
