@@ -76,3 +76,10 @@ UNMATCHED_SCHEMA = T.StructType([
     T.StructField("nameDest", T.StringType()),
     T.StructField("reason", T.StringType()),
 ])
+
+# Accepted transfers with their delivery, as the service can land them for
+# downstream streaming queries.
+ACCEPTED_SCHEMA = T.StructType(
+    [T.StructField("delivery_id", T.LongType()), T.StructField("publish_time", T.TimestampType())]
+    + TRANSACTION_TABLE_SCHEMA.fields
+)
