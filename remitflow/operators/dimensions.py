@@ -58,6 +58,12 @@ def rejected_lines(parsed: DataFrame, source: str) -> DataFrame:
         F.col("line").alias("raw"), "reason")
 
 
+def dimension_rejects(customer_lines: DataFrame, account_lines: DataFrame) -> DataFrame:
+    """Quarantine rows for the short lines of both extracts."""
+    return rejected_lines(parse_customer_lines(customer_lines), "customer_lines").unionByName(
+        rejected_lines(parse_account_lines(account_lines), "account_lines"))
+
+
 @dataclass
 class Dimension:
     """A validated dimension: unique on ``key``, with its row count."""

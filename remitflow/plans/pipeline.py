@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitflow.functions.paths import path_id
+from remitflow.functions.time import utc_date
 from remitflow.operators import dimensions, graph, messages
 from remitflow.plans.inputs import TransferInputs
+from remitflow.schemas import PATH_VALUE_COLUMNS
 from remitflow.session import scratch_dir
 from remitflow.sinks.tables import write_text_lines
 
@@ -45,9 +47,8 @@ def load_accounts(spark: SparkSession, folder: str) -> DataFrame:
 def rejected_records(spark: SparkSession, folder: str) -> DataFrame:
     """Every rejected extract line and kept message body, with its reason."""
     inp = TransferInputs(spark, folder)
-    cust = dimensions.rejected_lines(dimensions.parse_customer_lines(inp.customer_lines), "customer_lines")
-    acct = dimensions.rejected_lines(dimensions.parse_account_lines(inp.account_lines), "account_lines")
-    return cust.unionByName(acct).unionByName(messages.rejected_messages(inp.parsed))
+    return dimensions.dimension_rejects(inp.customer_lines, inp.account_lines).unionByName(
+        messages.rejected_messages(inp.parsed))
 
 
 def account_transfers(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,8 +144,6 @@ def new_paths_per_day(spark: SparkSession, folder: str) -> DataFrame:
     The earliest publish time per path is a partial + final aggregate over
     the eleven path values, so the hash is computed once per distinct path.
     """
-    from remitflow.functions.time import utc_date
-    from remitflow.schemas import PATH_VALUE_COLUMNS
     inp = TransferInputs(spark, folder)
     matched = inp.matched.filter(F.col("reason").isNull())
     values = [F.col("amount6").alias("amount") if c == "amount" else F.col(c) for c in PATH_VALUE_COLUMNS]
