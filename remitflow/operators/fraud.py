@@ -39,15 +39,23 @@ def fraud_features(rows: DataFrame) -> DataFrame:
     return df.withColumns({c: F.coalesce(e.cast("double"), F.lit(0.0)) for c, e in clean.items()})
 
 
-def train_fraud_model(rows: DataFrame, seed: int = 7, max_iter: int = 40) -> PipelineModel:
-    """Fit the fraud pipeline on labelled rows (label ``isFraud``)."""
-    data = fraud_features(rows).withColumn("label", F.col("isFraud").cast("double"))
+def train_fraud_model(rows: DataFrame, seed: int = 7, max_iter: int = 25) -> PipelineModel:
+    """Fit the fraud pipeline on labelled rows (label ``isFraud``).
+
+    The assembled training set is cached for the boosting rounds and
+    released afterwards.
+    """
+    data = (fraud_features(rows).withColumn("label", F.col("isFraud").cast("double"))
+            .select("label", *FEATURES).persist())
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep"),
         GBTClassifier(featuresCol="features", labelCol="label", maxIter=max_iter, maxDepth=5,
                       seed=seed),
     ])
-    return pipeline.fit(data)
+    try:
+        return pipeline.fit(data)
+    finally:
+        data.unpersist()
 
 
 def score(model: PipelineModel, rows: DataFrame, keep: list[str]) -> DataFrame:
