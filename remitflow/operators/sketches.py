@@ -31,14 +31,13 @@ def approx_amount_quantiles_by_type(rows: DataFrame, accuracy: int = 10_000) ->
 def heavy_senders(rows: DataFrame, share: float = 0.01) -> DataFrame:
     """Origin accounts sending at least ``share`` of all rows with an origin.
 
-    Counts are exact: a partial + final count per account, then a filter
-    against the total from the same aggregation's output. Exact counts meet
-    every heavy-hitter error bound and stay a map-side-combined aggregate.
+    Counts are exact: a partial + final count per account, filtered against
+    the total number of rows (a column-pruned count). Exact counts meet every
+    heavy-hitter error bound and stay a map-side-combined aggregate.
     """
-    counts = (rows.filter(F.col("nameOrig").isNotNull()).groupBy("nameOrig")
-              .agg(F.count(F.lit(1)).alias("est_transfers")))
-    counts = counts.persist()
-    total = counts.agg(F.sum("est_transfers")).first()[0] or 0
+    senders = rows.filter(F.col("nameOrig").isNotNull())
+    total = senders.count()
+    counts = senders.groupBy("nameOrig").agg(F.count(F.lit(1)).alias("est_transfers"))
     return counts.filter(F.col("est_transfers") >= F.lit(share * total))
 
 

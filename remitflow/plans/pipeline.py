@@ -72,18 +72,27 @@ def graph_edges_entity(spark: SparkSession, folder: str) -> DataFrame:
     return graph.graph_edges_entity(transfer_paths(spark, folder))
 
 
+def _export(spark: SparkSession, statements: DataFrame, path: str | None, name: str) -> DataFrame:
+    """Compute the statements once into a table, write the text file from it,
+    and return the table."""
+    base = path or scratch_dir(spark, name)
+    statements.write.mode("errorifexists").parquet(f"{base}/table")
+    table = spark.read.parquet(f"{base}/table")
+    write_text_lines(table.select("statement"), f"{base}/statements")
+    return table
+
+
 def export_path_statements(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
-    """Whole-path merge statements, also written as a text file (one per line)."""
-    statements = graph.path_statements(transfer_paths(spark, folder)).persist()
-    write_text_lines(statements.select("statement"), path or scratch_dir(spark, "path-statements"))
-    return statements
+    """Whole-path merge statements, also written as a text file (one per line)
+    under ``<path>/statements``."""
+    return _export(spark, graph.path_statements(transfer_paths(spark, folder)), path, "path-statements")
 
 
 def export_account_statements(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
-    """Account-only merge statements, also written as a text file (one per line)."""
-    statements = graph.account_statements(account_transfers(spark, folder)).persist()
-    write_text_lines(statements.select("statement"), path or scratch_dir(spark, "account-statements"))
-    return statements
+    """Account-only merge statements, also written as a text file (one per line)
+    under ``<path>/statements``."""
+    return _export(spark, graph.account_statements(account_transfers(spark, folder)), path,
+                   "account-statements")
 
 
 def build_transfer_graph(spark: SparkSession, folder: str) -> DataFrame:

@@ -73,9 +73,9 @@ def write_paths(paths: DataFrame, connect: Callable[[], object], batch_size: int
                 statement: str = UNWIND_PATH_MERGE) -> DataFrame:
     """Send ``paths`` in batched transactions; return one outcome row per batch.
 
-    The returned DataFrame is lazy: the writes happen when it is evaluated,
-    once. A failed batch is reported with ``status='failed'``; use
-    ``raise_on_failure`` to fail the job on any failed batch.
+    The returned DataFrame is lazy: the writes happen each time it is
+    evaluated, so evaluate it once, with ``run_writes``. A failed batch is
+    reported with ``status='failed'``; ``run_writes`` fails the job then.
     """
     columns = PATH_VALUE_COLUMNS
 
@@ -113,10 +113,11 @@ def write_paths(paths: DataFrame, connect: Callable[[], object], batch_size: int
     return paths.select(*columns).mapInPandas(send, OUTCOME_SCHEMA)
 
 
-def raise_on_failure(outcomes: DataFrame) -> DataFrame:
-    """Materialise the outcomes and raise if any batch failed."""
-    rows = outcomes.persist()
-    failed = rows.filter("status != 'committed'").limit(1).count()
-    if failed:
+def run_writes(outcomes: DataFrame, outcome_path: str) -> DataFrame:
+    """Perform the writes once, keeping their outcomes as a table at
+    ``outcome_path``; raise if any batch failed. Returns the outcome table."""
+    outcomes.write.mode("errorifexists").parquet(outcome_path)
+    rows = outcomes.sparkSession.read.parquet(outcome_path)
+    if rows.filter("status != 'committed'").limit(1).count():
         raise RuntimeError("graph database write failed for at least one batch")
     return rows
