@@ -9,7 +9,7 @@ recomputes one iteration.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from remitflow.session import checkpoint_dir
@@ -157,10 +157,24 @@ def label_propagation(edges: DataFrame, iterations: int = 5) -> DataFrame:
 
 
 def dense_ids(values: DataFrame, column: str) -> DataFrame:
-    """``(value, idx)`` with ``idx`` dense from 0, assigned without a single-partition sort."""
-    distinct = values.select(F.col(column).alias("value")).filter(F.col("value").isNotNull()).distinct()
-    indexed = distinct.rdd.zipWithIndex().map(lambda p: (p[0][0], p[1]))
-    return _checkpoint(values.sparkSession.createDataFrame(indexed, "value string, idx bigint"))
+    """``(value, idx)`` with ``idx`` dense from 0, computed JVM-side.
+
+    The distinct values are checkpointed so their partitions are fixed;
+    ``monotonically_increasing_id`` then numbers rows within each partition,
+    and each partition's offset comes from a per-partition count (one small
+    row per partition), so no single task sorts the values.
+    """
+    distinct = _checkpoint(values.select(F.col(column).alias("value"))
+                           .filter(F.col("value").isNotNull()).distinct())
+    numbered = distinct.select(
+        "value", F.spark_partition_id().alias("_p"),
+        (F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))).alias("_i"))
+    sizes = numbered.groupBy("_p").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select(
+        "_p", F.coalesce(F.sum("_n").over(Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)),
+                         F.lit(0)).alias("_off"))
+    return _checkpoint(numbered.join(F.broadcast(offsets), "_p")
+                       .select("value", (F.col("_off") + F.col("_i")).alias("idx")))
 
 
 def reach_counts(edges: DataFrame, max_iterations: int = 10_000) -> DataFrame:

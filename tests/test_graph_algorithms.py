@@ -137,3 +137,11 @@ def test_label_propagation_labels_every_vertex(spark, sf001):
     edges = _edges(spark, sf001)
     verts = {v for a, b in edges if a != b for v in (a, b)}
     assert {r.account for r in out.collect()} == verts
+
+
+def test_dense_ids_are_dense_and_unique(spark, sf001):
+    df = spark.read.parquet(f"{sf001}/landed_transfers.parquet").repartition(7)
+    ids = ga.dense_ids(df, "nameOrig").collect()
+    values = {r.nameOrig for r in df.select("nameOrig").collect() if r.nameOrig is not None}
+    assert {r.value for r in ids} == values
+    assert sorted(r.idx for r in ids) == list(range(len(values)))
