@@ -59,7 +59,7 @@ def read_message_stream(spark: SparkSession, path: str, max_files_per_trigger: i
         raw = reader.format("kafka").option("includeHeaders", "true").load()
 
         def header(name: str):
-            return F.expr(f"try_cast(filter(headers, h -> h.key = '{name}')[0].value AS STRING)")
+            return F.expr(f"try_cast(try_element_at(filter(headers, h -> h.key = '{name}'), 1).value AS STRING)")
 
         return raw.select(
             F.col("offset").alias("delivery_id"),
