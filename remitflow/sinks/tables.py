@@ -6,13 +6,14 @@ micro-batch overwrites only its own partition (dynamic partition
 overwrite), so a replayed batch replaces its earlier attempt instead of
 adding to it, and reads of "everything before batch N" prune partitions.
 
-A versioned table keeps each full rewrite in its own folder and names the
-current one in a small ``_CURRENT`` file that is replaced by a rename, so a
-reader sees either the old or the new table, never a mix.
+A versioned table keeps each full rewrite in its own folder; the newest
+folder whose write has committed is the current table, so a reader sees
+either the old or the new table, never a mix.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,27 +54,36 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType,
     return df.select(*schema.fieldNames())
 
 
+def _versions(spark: SparkSession, root: str) -> list[str]:
+    """Completed version folders under ``root`` (those with a ``_SUCCESS`` marker)."""
+    return sorted(name for name in files.list_names(spark, root)
+                  if name.startswith("v-") and files.exists(spark, f"{root}/{name}/_SUCCESS"))
+
+
 def read_current(spark: SparkSession, root: str) -> DataFrame:
-    """Read the current version of a versioned table."""
-    name = (files.read_text(spark, f"{root}/_CURRENT") or "").strip()
-    if not name:
-        raise FileNotFoundError(f"no current version under {root}")
-    return spark.read.parquet(f"{root}/{name}")
+    """Read the current (newest completed) version of a versioned table."""
+    done = _versions(spark, root)
+    if not done:
+        raise FileNotFoundError(f"no completed version under {root}")
+    return spark.read.parquet(f"{root}/{done[-1]}")
 
 
 def replace_atomically(df: DataFrame, root: str) -> str:
-    """Write ``df`` as a new version of the table at ``root`` and make it current.
+    """Write ``df`` as a new version of the table at ``root``.
 
-    The new version is complete on disk before the pointer moves; the
-    pointer itself moves by a single rename. Returns the version folder.
+    Versions are folders named by creation time. A version becomes current
+    when Spark's job commit writes its ``_SUCCESS`` marker, after all its
+    files are in place, so readers switch from the old table to the new one
+    in a single step and never see a mix. Older versions are left for
+    readers still using them. Returns the version folder.
     """
-    spark = df.sparkSession
-    name = f"v-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(f"{root}/{name}")
-    files.write_text_atomically(spark, f"{root}/_CURRENT", name)
-    return f"{root}/{name}"
+    name = f"v-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    path = f"{root}/{name}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
 
 
 def write_text_lines(lines: DataFrame, path: str) -> None:
-    """Write a one-column DataFrame as text files, one value per line."""
-    lines.write.mode("overwrite").text(path)
+    """Write a one-column DataFrame as text files, one value per line
+    (the folder must not exist yet)."""
+    lines.write.mode("errorifexists").text(path)
