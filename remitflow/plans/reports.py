@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from remitflow.operators import analytics, messages, windows
+from remitflow.operators import analytics, dimensions, messages, windows
 from remitflow.plans.inputs import TransferInputs
-from remitflow.plans.pipeline import rejected_records
 
 
 def _inputs(spark: SparkSession, folder: str) -> TransferInputs:
@@ -156,8 +155,9 @@ def reject_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
               .unionByName(inp.account_lines.select(F.lit("account_lines").alias("source")))
               .unionByName(inp.parsed.select(F.lit("transfer_messages").alias("source")))
               .groupBy("source").agg(F.count(F.lit(1)).alias("_inputs")))
-    counts = rejected_records(spark, folder).groupBy("source", "reason").agg(
-        F.count(F.lit(1)).alias("rejected"))
+    rejected = dimensions.dimension_rejects(inp.customer_lines, inp.account_lines).unionByName(
+        messages.rejected_messages(inp.parsed))
+    counts = rejected.groupBy("source", "reason").agg(F.count(F.lit(1)).alias("rejected"))
     return counts.join(totals, "source").select(
         "source", "reason", "rejected", (F.col("rejected") / F.col("_inputs")).alias("share"))
 
