@@ -6,5 +6,3 @@ and offers the monitoring, analytics, graph and fraud jobs built on them.
 Everything is expressed with DataFrames, Spark SQL functions and
 Structured Streaming; see the README for the module map.
 """
-
-__all__ = ["schemas"]
