@@ -177,42 +177,91 @@ def dense_ids(values: DataFrame, column: str) -> DataFrame:
                        .select("value", (F.col("_off") + F.col("_i")).alias("idx")))
 
 
-def reach_counts(edges: DataFrame, max_iterations: int = 10_000) -> DataFrame:
-    """``(vertex, reached)`` for every edge source: the number of other
-    vertices reachable along one or more directed edges.
+def _bitmap_reach(e: DataFrame, max_iterations: int) -> DataFrame:
+    """``(vertex, members)`` for every edge source: the number of vertices
+    reachable along one or more edges, plus the vertex itself.
 
-    Reach sets are exact bitmaps (Spark's 32,768-bit bitmap buckets), grown
-    by OR-ing successors' sets until no bit is added. Memory is bounded per
-    row (one bucket), but total state is quadratic in the worst case, as
-    any exact all-sources reachability is.
+    Reach sets are exact bitmaps (Spark's 32,768-bit bitmap buckets), grown by
+    OR-ing successors' sets until no bit is added.
     """
-    ids = dense_ids(edges.select(F.col("src").alias("v")).unionByName(edges.select(F.col("dst").alias("v"))), "v")
-    e = (edges.select("src", "dst").filter(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct()
-         .join(ids.select(F.col("value").alias("src"), F.col("idx").alias("s")), "src")
-         .join(ids.select(F.col("value").alias("dst"), F.col("idx").alias("d")), "dst")
-         .select("s", "d"))
-    e = _checkpoint(e)
-    reach = _checkpoint(e.groupBy("s", F.bitmap_bucket_number("d").alias("b"))
+    ids = dense_ids(e.select(F.col("src").alias("v")).unionByName(e.select(F.col("dst").alias("v"))), "v")
+    idx = (e.join(ids.select(F.col("value").alias("src"), F.col("idx").alias("s")), "src")
+           .join(ids.select(F.col("value").alias("dst"), F.col("idx").alias("d")), "dst")
+           .select("s", "d"))
+    idx = _checkpoint(idx)
+    reach = _checkpoint(idx.groupBy("s", F.bitmap_bucket_number("d").alias("b"))
                         .agg(F.bitmap_construct_agg(F.bitmap_bit_position("d")).alias("bm")))
     total = reach.agg(F.sum(F.bitmap_count("bm"))).first()[0] or 0
-    loop = _Iterations()
     for _ in range(max_iterations):
-        spread = (e.join(reach.withColumnRenamed("s", "d"), "d")
+        spread = (idx.join(reach.withColumnRenamed("s", "d"), "d")
                   .select("s", "b", "bm").unionByName(reach))
-        grown = loop.keep(spread.groupBy("s", "b").agg(F.bitmap_or_agg("bm").alias("bm")))
+        grown = _checkpoint(spread.groupBy("s", "b").agg(F.bitmap_or_agg("bm").alias("bm")))
         new_total = grown.agg(F.sum(F.bitmap_count("bm"))).first()[0] or 0
         reach = grown
         if new_total == total:
             break
         total = new_total
-    own = e.select("s").distinct().select(
+    own = idx.select("s").distinct().select(
         "s", F.bitmap_bucket_number("s").alias("b"), F.bitmap_bit_position("s").alias("_pos"))
     own_bits = own.groupBy("s", "b").agg(F.bitmap_construct_agg("_pos").alias("bm"))
     with_self = (reach.unionByName(own_bits).groupBy("s", "b")
                  .agg(F.bitmap_or_agg("bm").alias("bm")))
-    counts = with_self.groupBy("s").agg((F.sum(F.bitmap_count("bm")) - 1).alias("reached"))
-    return (counts.join(ids.select(F.col("idx").alias("s"), F.col("value").alias("vertex")), "s")
-            .select("vertex", F.col("reached").cast("bigint").alias("reached")))
+    counts = with_self.groupBy("s").agg(F.sum(F.bitmap_count("bm")).alias("members"))
+    return counts.join(ids.select(F.col("idx").alias("s"), F.col("value").alias("vertex")), "s").select(
+        "vertex", "members")
+
+
+def reach_counts(edges: DataFrame, max_iterations: int = 10_000) -> DataFrame:
+    """``(vertex, reached)`` for every edge source: the number of other
+    vertices reachable along one or more directed edges.
+
+    Exact. Transfer graphs usually have one giant strongly connected
+    component, whose members all reach the same set. It is found by a
+    forward and a backward breadth-first search from a high-degree pivot
+    (their intersection) and collapsed into the pivot, so its members need
+    neither their own reach bitmaps nor bit positions in anyone else's; the
+    counts are corrected with its size for every vertex that reaches it.
+    The remaining state is one bitmap per other source, so the worst case
+    (no large component) is still quadratic, as any exact all-sources
+    reachability is.
+    """
+    e = _checkpoint(edges.select("src", "dst").filter(
+        F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct())
+    links = e.filter(F.col("src") != F.col("dst"))
+    outs = links.groupBy(F.col("src").alias("v")).agg(F.count(F.lit(1)).alias("_o"))
+    ins = links.groupBy(F.col("dst").alias("v")).agg(F.count(F.lit(1)).alias("_i"))
+    pivot_row = (outs.join(ins, "v").orderBy((F.col("_o") * F.col("_i")).desc(), F.col("v").asc())
+                 .select("v").first())
+    if pivot_row is None:
+        return _bitmap_reach(e, max_iterations).select(
+            "vertex", (F.col("members") - 1).cast("bigint").alias("reached"))
+    pivot = pivot_row[0]
+    forward = hop_distances(e, pivot).select("vertex")
+    backward = _checkpoint(hop_distances(
+        e.select(F.col("dst").alias("src"), F.col("src").alias("dst")), pivot).select("vertex"))
+    core = _checkpoint(forward.join(backward, "vertex", "left_semi"))
+    size = core.count()
+
+    in_core = core.select("vertex", F.lit(True).alias("_core"))
+
+    def representative(col: str) -> DataFrame:
+        """Map ``col`` to the pivot for members of the collapsed component."""
+        return F.when(F.col(f"_{col}"), F.lit(pivot)).otherwise(F.col(col)).alias(col)
+
+    contracted = (e.join(in_core.withColumnRenamed("vertex", "src").withColumnRenamed("_core", "_src"), "src", "left")
+                  .join(in_core.withColumnRenamed("vertex", "dst").withColumnRenamed("_core", "_dst"), "dst", "left")
+                  .select(representative("src"), representative("dst"))
+                  .filter(F.col("src") != F.col("dst")).distinct())
+    members = _bitmap_reach(contracted, max_iterations).withColumnRenamed("vertex", "_rep")
+    upstream = backward.select(F.col("vertex").alias("_rep"), F.lit(1).alias("_up"))
+    sources = (e.select(F.col("src").alias("vertex")).distinct()
+               .join(in_core, "vertex", "left")
+               .select("vertex", F.when(F.col("_core"), F.lit(pivot)).otherwise(F.col("vertex")).alias("_rep")))
+    # A representative without out-edges after the collapse reaches only itself.
+    reached = (F.coalesce(F.col("members"), F.lit(1)) - 1
+               + F.lit(size - 1) * F.coalesce(F.col("_up"), F.lit(0)))
+    return (sources.join(members, "_rep", "left").join(upstream, "_rep", "left")
+            .select("vertex", reached.cast("bigint").alias("reached")))
 
 
 def directed_triangles(edges: DataFrame) -> DataFrame:

@@ -145,3 +145,31 @@ def test_dense_ids_are_dense_and_unique(spark, sf001):
     values = {r.nameOrig for r in df.select("nameOrig").collect() if r.nameOrig is not None}
     assert {r.value for r in ids} == values
     assert sorted(r.idx for r in ids) == list(range(len(values)))
+
+
+def test_reach_with_cycles_and_tails(spark):
+    # A small made-up graph: a 3-cycle with a tail in and out, a closed
+    # 2-cycle, a self-loop and a chain.
+    edges = [("x", "a"), ("a", "b"), ("b", "c"), ("c", "a"), ("c", "y"), ("y", "z"),
+             ("p", "q"), ("q", "p"), ("s", "s"), ("m", "n"), ("n", "o")]
+    df = spark.createDataFrame(edges, "src string, dst string")
+    got = {r.vertex: r.reached for r in ga.reach_counts(df).collect()}
+    adj = defaultdict(set)
+    for a, b in edges:
+        adj[a].add(b)
+    expected = {}
+    for src in {a for a, _ in edges}:
+        seen, stack = set(), list(adj[src])
+        while stack:
+            v = stack.pop()
+            if v not in seen:
+                seen.add(v)
+                stack.extend(adj[v])
+        seen.discard(src)
+        expected[src] = len(seen)
+    assert got == expected
+
+
+def test_reach_when_the_largest_cycle_has_no_exit(spark):
+    df = spark.createDataFrame([("a", "b"), ("b", "a"), ("c", "a")], "src string, dst string")
+    assert {r.vertex: r.reached for r in ga.reach_counts(df).collect()} == {"a": 1, "b": 1, "c": 2}
