@@ -124,17 +124,15 @@ def hop_distances(edges: DataFrame, start: str, max_hops: int = 10_000) -> DataF
         F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct())
     spark = edges.sparkSession
     visited = _checkpoint(spark.createDataFrame([(start, 0)], "vertex string, hops int"))
-    frontier = visited
-    loop = _Iterations()
     for level in range(1, max_hops + 1):
+        frontier = visited.filter(F.col("hops") == level - 1)
         reached = (frontier.join(links, frontier["vertex"] == links["src"])
                    .select(F.col("dst").alias("vertex")).distinct()
                    .join(visited.select("vertex"), "vertex", "left_anti")
                    .select("vertex", F.lit(level).alias("hops")))
-        frontier = _checkpoint(reached)
-        if frontier.limit(1).count() == 0:
+        visited = _checkpoint(visited.unionByName(reached))
+        if visited.filter(F.col("hops") == level).limit(1).count() == 0:
             break
-        visited = loop.keep(visited.unionByName(frontier))
     return visited
 
 
