@@ -25,3 +25,11 @@ def test_batch_rewrite_replaces_only_its_partition(spark):
     tables.write_batch(spark.createDataFrame(row * 2, REJECTED_SCHEMA), path, 1)
     assert tables.read_batches(spark, path, REJECTED_SCHEMA).count() == 3
     assert tables.read_batches(spark, path, REJECTED_SCHEMA, before=1).count() == 1
+
+
+def test_command_line_runs_a_query(spark, data_dir):
+    from remitflow.__main__ import find_query, main
+    out = os.path.join(tempfile.mkdtemp(prefix="run-"), "result")
+    main(["top_senders", os.path.join(data_dir, "sf0.001"), out])
+    assert spark.read.parquet(out).count() > 0
+    assert find_query("transfer_paths").__name__ == "transfer_paths"
