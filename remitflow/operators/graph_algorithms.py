@@ -9,6 +9,8 @@ recomputes one iteration.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,8 +45,7 @@ def undirected_edges(edges: DataFrame) -> DataFrame:
     return e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
-def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
-                         max_iterations: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, vertices: DataFrame | None = None) -> DataFrame:
     """``(vertex, component)``: each vertex labelled by the least vertex of its
     undirected component (binary string order).
 
@@ -61,7 +62,7 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
     verts = verts.filter(F.col("vertex").isNotNull()).distinct()
     loop = _Iterations()
     labels = _checkpoint(verts.select("vertex", F.col("vertex").alias("label")))
-    for _ in range(max_iterations):
+    while True:
         offered = (und.join(labels, und["src"] == labels["vertex"])
                    .groupBy(F.col("dst").alias("vertex")).agg(F.min("label").alias("_offer")))
         step = (labels.join(offered, "vertex", "left")
@@ -74,12 +75,10 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
         changed = jumped.filter(F.col("label") != F.col("_old")).count()
         labels = jumped.drop("_old")
         if changed == 0:
-            break
-    return labels.select("vertex", F.col("label").alias("component"))
+            return labels.select("vertex", F.col("label").alias("component"))
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
-             max_iterations: int = 1000) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """``(vertex, rank)`` by power iteration to a total change below ``tolerance``.
 
     Vertices are every edge end; edges are distinct ``(src, dst)`` with
@@ -99,7 +98,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
         "vertex", F.coalesce("_out", F.lit(0)).alias("_out"), F.lit(1.0 / n).alias("rank")))
     dangling = state.filter(F.col("_out") == 0).agg(F.sum("rank")).first()[0] or 0.0
     loop = _Iterations()
-    for _ in range(max_iterations):
+    while True:
         contrib = (links.join(state.select(F.col("vertex").alias("src"), "rank"), "src")
                    .groupBy(F.col("dst").alias("vertex"))
                    .agg(F.sum(F.col("rank") / F.col("_out")).alias("_in")))
@@ -113,45 +112,55 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
         state = nxt.drop("_prev")
         dangling = stats["dangling"] or 0.0
         if stats["moved"] < tolerance:
-            break
-    return state.select("vertex", "rank")
+            return state.select("vertex", "rank")
 
 
-def hop_distances(edges: DataFrame, start: str, max_hops: int = 10_000) -> DataFrame:
+def hop_distances(edges: DataFrame, start: str) -> DataFrame:
     """``(vertex, hops)``: least number of directed edges from ``start``
     (breadth-first search, one join per level)."""
     links = _checkpoint(edges.select("src", "dst").filter(
         F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct())
     spark = edges.sparkSession
     visited = _checkpoint(spark.createDataFrame([(start, 0)], "vertex string, hops int"))
-    for level in range(1, max_hops + 1):
+    for level in count(1):
         frontier = visited.filter(F.col("hops") == level - 1)
         reached = (frontier.join(links, frontier["vertex"] == links["src"])
                    .select(F.col("dst").alias("vertex")).distinct()
                    .join(visited.select("vertex"), "vertex", "left_anti")
                    .select("vertex", F.lit(level).alias("hops")))
         visited = _checkpoint(visited.unionByName(reached))
-        if visited.filter(F.col("hops") == level).limit(1).count() == 0:
-            break
-    return visited
+        if visited.filter(F.col("hops") == level).isEmpty():
+            return visited
 
 
-def label_propagation(edges: DataFrame, iterations: int = 5) -> DataFrame:
-    """``(vertex, community)`` by synchronous label propagation on the
-    undirected graph: each round a vertex adopts the label most frequent
-    among its neighbours (ties to the least label)."""
-    und = _checkpoint(undirected_edges(edges))
+def label_propagation(edges: DataFrame) -> DataFrame:
+    """``(vertex, community)`` by label propagation on the undirected graph.
+
+    A vertex wants the label with the most votes of its neighbours: its own if
+    that is among them, else one by hash. A neighbour's vote is divided by
+    its number of neighbours, or one hub would pull all vertices into a single
+    community. Each round, three quarters of the vertices (others every
+    time) take the label they want, so neighbours don't swap labels for
+    ever. The result is stable: every vertex has the label it wants.
+    """
+    und = undirected_edges(edges)
+    degree = und.groupBy("src").agg((F.lit(10 ** 9) / F.count(F.lit(1))).cast("long").alias("_weight"))
+    und = _checkpoint(und.join(degree, "src"))
     labels = _checkpoint(und.select(F.col("src").alias("vertex")).distinct()
                          .withColumn("label", F.col("vertex")))
     loop = _Iterations()
-    for _ in range(iterations):
+    for turn in count():
         votes = (und.join(labels, und["src"] == labels["vertex"])
-                 .groupBy(F.col("dst").alias("vertex"), "label").agg(F.count(F.lit(1)).alias("_n")))
-        best = votes.groupBy("vertex").agg(
-            F.min_by("label", F.struct((-F.col("_n")).alias("n"), F.col("label").alias("l"))).alias("label"))
-        labels = loop.keep(best)
-        labels.count()
-    return labels.select("vertex", F.col("label").alias("community"))
+                 .groupBy(F.col("dst").alias("vertex"), F.col("label").alias("vote")).agg(F.sum("_weight").alias("_n")))
+        rank = F.struct((-F.col("_n")).alias("n"), (F.col("vote") != F.col("label")).alias("other"),
+                        F.xxhash64("vertex", "vote").alias("h"), "vote")
+        wanted = votes.join(labels, "vertex").groupBy("vertex", "label").agg(F.min(rank)["vote"].alias("_wanted"))
+        moves = F.xxhash64("vertex", F.lit(turn)) % 4 != 0
+        step = loop.keep(wanted.select("vertex", F.when(moves, F.col("_wanted")).otherwise(F.col("label")).alias("label"),
+                                       (F.col("_wanted") != F.col("label")).alias("_moving")))
+        labels = step.drop("_moving")
+        if step.filter("_moving").isEmpty():
+            return labels.select("vertex", F.col("label").alias("community"))
 
 
 def dense_ids(values: DataFrame, column: str) -> DataFrame:
@@ -175,7 +184,7 @@ def dense_ids(values: DataFrame, column: str) -> DataFrame:
                        .select("value", (F.col("_off") + F.col("_i")).alias("idx")))
 
 
-def _bitmap_reach(e: DataFrame, max_iterations: int) -> DataFrame:
+def _bitmap_reach(e: DataFrame) -> DataFrame:
     """``(vertex, members)`` for every edge source: the number of vertices
     reachable along one or more edges, plus the vertex itself.
 
@@ -190,7 +199,7 @@ def _bitmap_reach(e: DataFrame, max_iterations: int) -> DataFrame:
     reach = _checkpoint(idx.groupBy("s", F.bitmap_bucket_number("d").alias("b"))
                         .agg(F.bitmap_construct_agg(F.bitmap_bit_position("d")).alias("bm")))
     total = reach.agg(F.sum(F.bitmap_count("bm"))).first()[0] or 0
-    for _ in range(max_iterations):
+    while True:
         spread = (idx.join(reach.withColumnRenamed("s", "d"), "d")
                   .select("s", "b", "bm").unionByName(reach))
         grown = _checkpoint(spread.groupBy("s", "b").agg(F.bitmap_or_agg("bm").alias("bm")))
@@ -209,7 +218,7 @@ def _bitmap_reach(e: DataFrame, max_iterations: int) -> DataFrame:
         "vertex", "members")
 
 
-def reach_counts(edges: DataFrame, max_iterations: int = 10_000) -> DataFrame:
+def reach_counts(edges: DataFrame) -> DataFrame:
     """``(vertex, reached)`` for every edge source: the number of other
     vertices reachable along one or more directed edges.
 
@@ -231,7 +240,7 @@ def reach_counts(edges: DataFrame, max_iterations: int = 10_000) -> DataFrame:
     pivot_row = (outs.join(ins, "v").orderBy((F.col("_o") * F.col("_i")).desc(), F.col("v").asc())
                  .select("v").first())
     if pivot_row is None:
-        return _bitmap_reach(e, max_iterations).select(
+        return _bitmap_reach(e).select(
             "vertex", (F.col("members") - 1).cast("bigint").alias("reached"))
     pivot = pivot_row[0]
     forward = hop_distances(e, pivot).select("vertex")
@@ -250,7 +259,7 @@ def reach_counts(edges: DataFrame, max_iterations: int = 10_000) -> DataFrame:
                   .join(in_core.withColumnRenamed("vertex", "dst").withColumnRenamed("_core", "_dst"), "dst", "left")
                   .select(representative("src"), representative("dst"))
                   .filter(F.col("src") != F.col("dst")).distinct())
-    members = _bitmap_reach(contracted, max_iterations).withColumnRenamed("vertex", "_rep")
+    members = _bitmap_reach(contracted).withColumnRenamed("vertex", "_rep")
     upstream = backward.select(F.col("vertex").alias("_rep"), F.lit(1).alias("_up"))
     sources = (e.select(F.col("src").alias("vertex")).distinct()
                .join(in_core, "vertex", "left")
