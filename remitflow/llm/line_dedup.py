@@ -36,7 +36,7 @@ def fingerprints(lines: Column, window: int) -> Column:
         places = F.when(F.size(h) >= window, F.sequence(F.lit(0), F.size(h) - window))
         inside = lambda i: [F.get(h, i + k) for k in range(window)]
         return F.transform(places, lambda i: F.struct(
-            i.alias("place"), F.least(*inside(i)).alias("fingerprint"), F.xxhash64(*inside(i)).alias("run")))
+            i.alias("place"), F.array_min(F.array(*inside(i))).alias("fingerprint"), F.xxhash64(*inside(i)).alias("run")))
 
     return bind(hashes, of)
 
