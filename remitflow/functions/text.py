@@ -11,7 +11,7 @@ def extract_cells(line: Column, n: int) -> tuple[list[Column], Column]:
     with no quoting, trimming or normalisation. Returns the first ``n``
     cells (NULL when missing) and the number of cells.
     """
-    cells = F.split(F.regexp_replace(line, ",+$", ""), ",", -1)
+    cells = F.split(F.regexp_replace(line, ",+\\z", ""), ",", -1)
     return [F.get(cells, i) for i in range(n)], F.size(cells)
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from remitflow.operators.graph_algorithms import checkpointed
 from remitflow.functions.time import epoch_bucket_start, utc_date
 from remitflow.schemas import TRANSACTION_FIELDS
 
@@ -170,14 +171,14 @@ def amount_outliers_per_account(transactions: DataFrame, min_rows: int = 5,
                                 sigmas: float = 3.0) -> DataFrame:
     """Transfers above their origin account's mean + ``sigmas`` population stddev.
 
-    Per-account statistics come from one partial aggregation; joining them
-    back shuffles by account, and AQE splits the partitions of hot accounts.
+    Per-account statistics come from one partial aggregation. They are
+    written out before they are joined back: AQE splits the partitions of a
+    hot account only where both join sides come straight from a shuffle.
     """
     tx = transactions.filter(F.col("nameOrig").isNotNull())
-    stats = (tx.groupBy("nameOrig")
-             .agg(_count().alias("_n"), F.avg("amount").alias("mean"),
-                  F.stddev_pop("amount").alias("stddev"))
-             .filter(F.col("_n") >= min_rows).drop("_n"))
+    stats = checkpointed(
+        tx.groupBy("nameOrig").agg(_count().alias("_n"), F.avg("amount").alias("mean"), F.stddev_pop("amount").alias("stddev"))
+        .filter(F.col("_n") >= min_rows).drop("_n"))
     return (tx.select("delivery_id", "nameOrig", "amount").join(stats, "nameOrig")
             .filter(F.col("amount") > F.col("mean") + F.lit(sigmas) * F.col("stddev"))
             .select("delivery_id", "nameOrig", "amount", "mean", "stddev"))

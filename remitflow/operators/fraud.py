@@ -34,8 +34,9 @@ def fraud_features(rows: DataFrame) -> DataFrame:
             .withColumn("dest_untouched", ((F.col("oldbalanceDest") == 0) & (F.col("newbalanceDest") == 0)).cast("double")))
     for t in TRANSFER_TYPES:
         df = df.withColumn(f"is_{t.lower()}", F.coalesce((kind == t).cast("double"), F.lit(0.0)))
-    clean = {c: F.when(F.isnan(F.col(c)) | (F.abs(F.col(c)) > F.lit(1e30)), F.lit(1e30) * F.signum(F.col(c)))
-             .otherwise(F.col(c)) for c in FEATURES}
+    clean = {c: F.when(F.isnan(F.col(c)), F.lit(0.0))
+             .when(F.abs(F.col(c)) > F.lit(1e30), F.lit(1e30) * F.signum(F.col(c))).otherwise(F.col(c))
+             for c in FEATURES}
     return df.withColumns({c: F.coalesce(e.cast("double"), F.lit(0.0)) for c, e in clean.items()})
 
 

@@ -89,7 +89,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     verts = ends.select(F.col("src").alias("vertex")).unionByName(
         ends.select(F.col("dst").alias("vertex"))).distinct()
     links = ends.filter(F.col("src") != F.col("dst")).distinct()
-    outdeg = links.groupBy(F.col("src").alias("vertex")).agg(F.count(F.lit(1)).alias("_out"))
+    # Written out: AQE splits a hot source only where both join sides come straight from a shuffle.
+    outdeg = _checkpoint(links.groupBy(F.col("src").alias("vertex")).agg(F.count(F.lit(1)).alias("_out")))
     links = _checkpoint(links.join(outdeg.withColumnRenamed("vertex", "src"), "src"))
     n = verts.count()
     if n == 0:
@@ -133,31 +134,29 @@ def hop_distances(edges: DataFrame, start: str) -> DataFrame:
             return visited
 
 
-def label_propagation(edges: DataFrame) -> DataFrame:
+def label_propagation(edges: DataFrame, max_moves: int = 5) -> DataFrame:
     """``(vertex, community)`` by label propagation on the undirected graph.
 
-    A vertex wants the label with the most votes of its neighbours: its own if
-    that is among them, else one by hash. A neighbour's vote is divided by
-    its number of neighbours, or one hub would pull all vertices into a single
-    community. Each round, three quarters of the vertices (others every
-    time) take the label they want, so neighbours don't swap labels for
-    ever. The result is stable: every vertex has the label it wants.
+    A vertex takes the label with the most votes of its neighbours: its own if
+    that is among them, else the least. A neighbour's vote is divided by its
+    number of neighbours, or one hub would pull all vertices into a single
+    community. Neighbours could swap labels for ever, so a vertex settles
+    after ``max_moves`` changes; the loop runs until no vertex moves.
     """
     und = undirected_edges(edges)
     degree = und.groupBy("src").agg((F.lit(10 ** 9) / F.count(F.lit(1))).cast("long").alias("_weight"))
     und = _checkpoint(und.join(degree, "src"))
     labels = _checkpoint(und.select(F.col("src").alias("vertex")).distinct()
-                         .withColumn("label", F.col("vertex")))
-    loop = _Iterations()
-    for turn in count():
+                         .select("vertex", F.col("vertex").alias("label"), F.lit(0).alias("_moves")))
+    while True:
         votes = (und.join(labels, und["src"] == labels["vertex"])
                  .groupBy(F.col("dst").alias("vertex"), F.col("label").alias("vote")).agg(F.sum("_weight").alias("_n")))
-        rank = F.struct((-F.col("_n")).alias("n"), (F.col("vote") != F.col("label")).alias("other"),
-                        F.xxhash64("vertex", "vote").alias("h"), "vote")
-        wanted = votes.join(labels, "vertex").groupBy("vertex", "label").agg(F.min(rank)["vote"].alias("_wanted"))
-        moves = F.xxhash64("vertex", F.lit(turn)) % 4 != 0
-        step = loop.keep(wanted.select("vertex", F.when(moves, F.col("_wanted")).otherwise(F.col("label")).alias("label"),
-                                       (F.col("_wanted") != F.col("label")).alias("_moving")))
+        rank = F.struct((-F.col("_n")).alias("n"), (F.col("vote") != F.col("label")).alias("other"), "vote")
+        wanted = votes.join(labels, "vertex").groupBy("vertex", "label", "_moves").agg(F.min(rank)["vote"].alias("_wanted"))
+        moving = (F.col("_wanted") != F.col("label")) & (F.col("_moves") < max_moves)
+        step = _checkpoint(wanted.select(
+            "vertex", F.when(moving, F.col("_wanted")).otherwise(F.col("label")).alias("label"),
+            (F.col("_moves") + moving.cast("int")).alias("_moves"), moving.alias("_moving")))
         labels = step.drop("_moving")
         if step.filter("_moving").isEmpty():
             return labels.select("vertex", F.col("label").alias("community"))
@@ -290,7 +289,7 @@ def directed_triangles(edges: DataFrame) -> DataFrame:
         F.max((F.col("src") > F.col("dst")).cast("int")).alias("bwd"))
     pairs = _checkpoint(pairs)
     ends = pairs.select(F.col("lo").alias("v")).unionByName(pairs.select(F.col("hi").alias("v")))
-    degree = ends.groupBy("v").agg(F.count(F.lit(1)).alias("deg"))
+    degree = _checkpoint(ends.groupBy("v").agg(F.count(F.lit(1)).alias("deg")))
     ranked = (pairs.join(degree.select(F.col("v").alias("lo"), F.col("deg").alias("dlo")), "lo")
               .join(degree.select(F.col("v").alias("hi"), F.col("deg").alias("dhi")), "hi"))
     lo_first = (F.col("dlo") < F.col("dhi")) | ((F.col("dlo") == F.col("dhi")) & (F.col("lo") < F.col("hi")))

@@ -75,6 +75,10 @@ def decode_payload(messages: DataFrame) -> DataFrame:
     return _computed_once(messages, body=F.expr("make_valid_utf8(cast(payload AS STRING))"))
 
 
+# JSON texts that count as numbers: decimal notation, and the two special values.
+NUMBER = r"^\s*[+-]?(?:(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?|(?i:nan|inf|infinity))\s*$"
+
+
 def _blank(text: Column) -> Column:
     return text.isNull() | text.rlike(r"^\s*$")
 
@@ -95,7 +99,7 @@ def parse_transactions(decoded: DataFrame) -> DataFrame:
     bad_checks, typed = [], {}
     for name in INTEGER_FIELDS + DOUBLE_FIELDS:
         text = F.col(f"_raw.{name}")
-        number = text.try_cast("double")
+        number = F.when(text.rlike(NUMBER), text.try_cast("double"))
         if name in INTEGER_FIELDS:
             ok = (number > F.lit(_INT_LOW)) & (number < F.lit(_INT_HIGH))
             value = F.when(_blank(text), F.lit(0)).otherwise(number.try_cast("bigint"))

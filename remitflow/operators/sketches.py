@@ -44,9 +44,13 @@ def heavy_senders(rows: DataFrame, share: float = 0.01) -> DataFrame:
 def sample_by_type(rows: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Every fraud row plus each other row independently with probability ``fraction``.
 
-    The draw is ``rand(seed)``, deterministic for the same table and seed.
+    ``rows`` must be a table as read from Parquet files: the draw is a hash of
+    the seed, the file and the row's number in it, so it is the same however
+    the files are split into tasks.
     """
-    return rows.filter((F.col("isFraud") == 1) | (F.rand(seed) < F.lit(fraction)))
+    place = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
+    draw = F.shiftrightunsigned(place, 11) / F.lit(2.0 ** 53)
+    return rows.filter((F.col("isFraud") == 1) | (draw < F.lit(fraction)))
 
 
 def approx_distinct_paths(enriched: DataFrame, rsd: float = 0.005) -> DataFrame:

@@ -9,8 +9,9 @@ from remitflow.functions.paths import path_id
 from remitflow.functions.time import utc_date
 from remitflow.operators import dimensions, graph, messages
 from remitflow.plans.inputs import TransferInputs
-from remitflow.schemas import PATH_VALUE_COLUMNS
+from remitflow.schemas import PATH_SCHEMA, PATH_VALUE_COLUMNS
 from remitflow.session import scratch_dir
+from remitflow.sinks import tables
 from remitflow.sinks.tables import write_text_lines
 
 
@@ -24,9 +25,16 @@ def enriched_transfers(spark: SparkSession, folder: str) -> DataFrame:
     return TransferInputs(spark, folder).enriched
 
 
-def unmatched_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """Landed transfers that cannot join the graph, with the first reason."""
-    return TransferInputs(spark, folder).unmatched
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a new table and read it back."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def unmatched_transactions(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Set aside landed transfers that cannot join the graph, with the first
+    reason, in the quarantine table ``<root>/unmatched``."""
+    return _stored(TransferInputs(spark, folder).unmatched, f"{root or scratch_dir(spark, 'quarantine')}/unmatched")
 
 
 def land_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,21 +42,37 @@ def land_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return messages.transaction_rows(TransferInputs(spark, folder).transactions)
 
 
-def load_customers(spark: SparkSession, folder: str) -> DataFrame:
-    """The validated customer dimension."""
-    return TransferInputs(spark, folder).customers.df
+def _load_dimension(spark: SparkSession, dimension: dimensions.Dimension, inp: TransferInputs, name: str,
+                    root: str | None) -> DataFrame:
+    """Write a validated dimension and its rejected lines. Validation comes
+    first, so a repeated key leaves neither table behind."""
+    root = root or scratch_dir(spark, "dimensions")
+    rejects = dimensions.dimension_rejects(inp.customer_lines, inp.account_lines)
+    _stored(rejects.filter(F.col("source") == f"{name}_lines"), f"{root}/{name}_rejected")
+    return _stored(dimension.df, f"{root}/{name}")
+
+
+def load_customers(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Load the customer dimension into ``<root>/customer`` and its short lines
+    into ``<root>/customer_rejected``; a repeated id fails the job first."""
+    inp = TransferInputs(spark, folder)
+    return _load_dimension(spark, inp.customers, inp, "customer", root)
 
 
-def load_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    """The validated account dimension."""
-    return TransferInputs(spark, folder).accounts.df
+def load_accounts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Load the account dimension into ``<root>/account`` and its short lines
+    into ``<root>/account_rejected``; a repeated number fails the job first."""
+    inp = TransferInputs(spark, folder)
+    return _load_dimension(spark, inp.accounts, inp, "account", root)
 
 
-def rejected_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Every rejected extract line and kept message body, with its reason."""
+def rejected_records(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Set aside every rejected extract line and kept message body, with its
+    reason, in the quarantine table ``<root>/rejected``."""
     inp = TransferInputs(spark, folder)
-    return dimensions.dimension_rejects(inp.customer_lines, inp.account_lines).unionByName(
+    rejects = dimensions.dimension_rejects(inp.customer_lines, inp.account_lines).unionByName(
         messages.rejected_messages(inp.parsed))
+    return _stored(rejects, f"{root or scratch_dir(spark, 'quarantine')}/rejected")
 
 
 def account_transfers(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,17 +120,29 @@ def export_account_statements(spark: SparkSession, folder: str, path: str | None
 
 
 def build_transfer_graph(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored path table after merging the new paths of the messages."""
+    """The path table after merging the new paths of the messages, computed in
+    one batch and not stored; ``streams.build_transfer_graph`` stores it."""
     inp = TransferInputs(spark, folder)
     return graph.merged_paths(graph.transfer_paths(inp.enriched), inp.stored_paths)
 
 
-def backfill_graph_from_history(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored path table after merging paths rebuilt from the transaction table."""
+def backfill_graph_from_history(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Merge the paths rebuilt from the transaction table into the path store.
+
+    The store is the folder's ``graph_paths``, read in place, with additions
+    under ``<root>/paths``. Only paths that neither holds are written, so
+    running again adds nothing.
+    """
     inp = TransferInputs(spark, folder)
     matched = inp.landed_matched()
-    enriched = matched.filter(F.col("reason").isNull())
-    return graph.merged_paths(graph.transfer_paths(enriched), inp.stored_paths)
+    paths = graph.transfer_paths(matched.filter(F.col("reason").isNull()))
+    added = f"{root or scratch_dir(spark, 'backfill')}/paths"
+    tables.create_if_missing(spark, added, PATH_SCHEMA)
+    stored = inp.stored_paths.unionByName(tables.read_batches(spark, added, PATH_SCHEMA))
+    last = spark.read.parquet(added).agg(F.max(tables.BATCH)).first()[0]
+    fresh = graph.new_paths(paths, stored).select(*PATH_SCHEMA.fieldNames())
+    tables.write_batch(fresh, added, 0 if last is None else last + 1)
+    return inp.stored_paths.unionByName(tables.read_batches(spark, added, PATH_SCHEMA))
 
 
 def reconcile_graph_with_table(spark: SparkSession, folder: str) -> DataFrame:

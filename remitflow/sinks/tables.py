@@ -60,6 +60,11 @@ def _versions(spark: SparkSession, root: str) -> list[str]:
                   if name.startswith("v-") and files.exists(spark, f"{root}/{name}/_SUCCESS"))
 
 
+def has_version(spark: SparkSession, root: str) -> bool:
+    """Whether a versioned table has any completed version."""
+    return bool(_versions(spark, root))
+
+
 def read_current(spark: SparkSession, root: str) -> DataFrame:
     """Read the current (newest completed) version of a versioned table."""
     done = _versions(spark, root)

@@ -43,13 +43,17 @@ def read_messages(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_message_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
-                        fmt: str = "parquet", options: dict[str, str] | None = None) -> DataFrame:
+                        fmt: str = "parquet", options: dict[str, str] | None = None,
+                        max_bytes_per_trigger: int = 64 << 30) -> DataFrame:
     """Read deliveries as a stream with the fixed envelope schema.
 
+    Without ``max_files_per_trigger``, a micro-batch of files takes at most
+    ``max_bytes_per_trigger``, so a large backlog is worked off in steps.
+
     ``fmt='parquet'`` watches a folder of delivery files (oldest first).
     ``fmt='kafka'`` reads a Kafka topic (needs the Kafka connector on the
-    classpath) and maps its columns onto the envelope: ``offset`` as the
-    delivery id, ``timestamp`` as the publish time, ``key`` as ordering key,
+    classpath) and maps its columns onto the envelope: ``offset`` and
+    ``partition`` as the delivery id (offsets repeat across partitions), ``timestamp`` as the publish time, ``key`` as ordering key,
     headers ``id``, ``origin`` and ``content_type`` as attributes.
     """
     reader = spark.readStream
@@ -62,7 +66,7 @@ def read_message_stream(spark: SparkSession, path: str, max_files_per_trigger: i
             return F.expr(f"try_cast(try_element_at(filter(headers, h -> h.key = '{name}'), 1).value AS STRING)")
 
         return raw.select(
-            F.col("offset").alias("delivery_id"),
+            (F.shiftleft("offset", 16) + F.col("partition")).alias("delivery_id"),
             F.col("timestamp").alias("publish_time"),
             F.col("key").cast("string").alias("ordering_key"),
             F.struct(header("id").alias("id"), header("origin").alias("origin"),
@@ -72,6 +76,8 @@ def read_message_stream(spark: SparkSession, path: str, max_files_per_trigger: i
     reader = reader.schema(MESSAGE_SCHEMA).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.format(fmt).load(stream_source_path(spark, path))
 
 

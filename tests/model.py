@@ -101,4 +101,4 @@ def amount6(x: float | None):
 
 
 def split_line(line: str) -> list[str]:
-    return re.sub(",+$", "", line).split(",")
+    return line.rstrip(",").split(",")

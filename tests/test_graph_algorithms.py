@@ -173,3 +173,20 @@ def test_reach_with_cycles_and_tails(spark):
 def test_reach_when_the_largest_cycle_has_no_exit(spark):
     df = spark.createDataFrame([("a", "b"), ("b", "a"), ("c", "a")], "src string, dst string")
     assert {r.vertex: r.reached for r in ga.reach_counts(df).collect()} == {"a": 1, "b": 1, "c": 2}
+
+
+def test_long_chain_is_one_component_with_all_hops(spark):
+    names = [f"v{i * 37 % 90:03d}" for i in range(90)]
+    chain = spark.createDataFrame(list(zip(names, names[1:])), "src string, dst string")
+    assert {r.component for r in ga.connected_components(chain).collect()} == {"v000"}
+    hops = {r.vertex: r.hops for r in ga.hop_distances(chain.limit(12), names[0]).collect()}
+    assert hops == {v: i for i, v in enumerate(names[:13])}
+
+
+def test_communities_follow_dense_groups(spark):
+    groups = [[f"{g}{i}" for i in range(6)] for g in "ab"]
+    inside = [(x, y) for group in groups for x in group for y in group if x < y]
+    edges = spark.createDataFrame([*inside, ("a0", "b0")], "src string, dst string")
+    found = {r.vertex: r.community for r in ga.label_propagation(edges).collect()}
+    assert [len({found[v] for v in group}) for group in groups] == [1, 1]
+    assert found["a1"] != found["b1"]

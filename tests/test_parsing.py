@@ -28,6 +28,10 @@ def test_edge_bodies(spark):
         '{"id":3000000000}': ("bad_value", {}),
         '{"id":true}': ("bad_value", {}),
         '{"amount":"abc"}': ("bad_value", {}),
+        '{"amount":"12f"}': ("bad_value", {}),
+        '{"amount":"3d"}': ("bad_value", {}),
+        '{"amount":"0x1p3"}': ("bad_value", {}),
+        '{"amount":"-.5e1"}': (None, {"amount": -5.0}),
         '{"ID":1}': ("unknown_field", {}),
         '{"id":1,"x":2}': ("unknown_field", {}),
         "null": ("malformed_json", {}),
