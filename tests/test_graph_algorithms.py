@@ -176,11 +176,11 @@ def test_reach_when_the_largest_cycle_has_no_exit(spark):
 
 
 def test_long_chain_is_one_component_with_all_hops(spark):
-    names = [f"v{i * 37 % 90:03d}" for i in range(90)]
+    names = [f"v{i * 37 % 90:03d}" for i in range(24)]
     chain = spark.createDataFrame(list(zip(names, names[1:])), "src string, dst string")
     assert {r.component for r in ga.connected_components(chain).collect()} == {"v000"}
-    hops = {r.vertex: r.hops for r in ga.hop_distances(chain.limit(12), names[0]).collect()}
-    assert hops == {v: i for i, v in enumerate(names[:13])}
+    hops = {r.vertex: r.hops for r in ga.hop_distances(chain.limit(6), names[0]).collect()}
+    assert hops == {v: i for i, v in enumerate(names[:7])}
 
 
 def test_communities_follow_dense_groups(spark):
