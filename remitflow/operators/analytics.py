@@ -199,39 +199,26 @@ def redelivery_stats(messages: DataFrame, kept: DataFrame) -> DataFrame:
 
 
 def late_deliveries(messages: DataFrame, threshold_seconds: float = 60.0,
-                    bucket_size: int | None = None, rows_per_bucket: int = 4_000_000,
-                    max_broadcast_buckets: int = 1_000_000) -> DataFrame:
+                    rows_per_range: int = 4_000_000) -> DataFrame:
     """Deliveries published more than ``threshold_seconds`` before the latest
     publish time among all earlier deliveries.
 
-    A distributed prefix maximum: deliveries are cut into ranges of
-    consecutive ids holding about ``rows_per_bucket`` rows each; each range
-    computes its own running maximum in one sorted task, and the maximum of
-    all earlier ranges comes from a small per-range summary (broadcast when
-    it has at most ``max_broadcast_buckets`` rows), so no task ever sees the
-    whole stream.
+    A distributed prefix maximum: the deliveries are cut into ranges of ids
+    with about ``rows_per_range`` rows each, however sparse the ids are. Each
+    range computes its own running maximum in one sorted task; the maximum of
+    all earlier ranges comes from a summary of one row per range, which is
+    small enough to broadcast.
     """
-    if bucket_size is None:
-        stats = messages.agg(F.min("delivery_id"), F.max("delivery_id"), F.count(F.lit(1))).first()
-        if not stats[2]:
-            bucket_size = 1
-        else:
-            buckets = max(1, -(-stats[2] // rows_per_bucket))
-            bucket_size = max(1, -(-(stats[1] - stats[0] + 1) // buckets))
-    df = messages.select("delivery_id", "publish_time",
-                         F.floor(F.col("delivery_id") / F.lit(bucket_size)).alias("_b"))
+    rows = messages.select("delivery_id", "publish_time")
+    ranges = rows.count() // rows_per_range + 1
+    # Written out, because the sampled borders may differ if Spark computes them again.
+    df = checkpointed(rows.repartitionByRange(ranges, "delivery_id").withColumn("_b", F.spark_partition_id()))
     ts = F.unix_micros(F.col("publish_time"))
-    summary = df.groupBy("_b").agg(F.max(ts).alias("_bmax"))
-    before = summary.select(
-        "_b", F.max("_bmax").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1))
-        .alias("_prev"))
-    if summary.limit(max_broadcast_buckets + 1).count() <= max_broadcast_buckets:
-        before = F.broadcast(before)
+    before = df.groupBy("_b").agg(F.max(ts).alias("_bmax")).select(
+        "_b", F.max("_bmax").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)).alias("_prev"))
     inside = Window.partitionBy("_b").orderBy("delivery_id").rowsBetween(Window.unboundedPreceding, -1)
-    running = df.withColumn("_run", F.max(ts).over(inside))
-    joined = running.join(before, "_b", "left")
-    greatest = F.greatest(F.col("_run"), F.col("_prev"))
-    lateness = (greatest - ts) / F.lit(1_000_000.0)
+    joined = df.withColumn("_run", F.max(ts).over(inside)).join(F.broadcast(before), "_b")
+    lateness = (F.greatest("_run", "_prev") - ts) / F.lit(1_000_000.0)
     return (joined.withColumn("lateness_seconds", lateness)
             .filter(F.col("lateness_seconds") > threshold_seconds)
             .select("delivery_id", "publish_time", "lateness_seconds"))

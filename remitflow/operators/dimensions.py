@@ -19,9 +19,9 @@ from remitflow.schemas import ACCOUNT_COLUMNS, CUSTOMER_COLUMNS
 
 TOO_FEW_FIELDS = "too_few_fields"
 
-# Dimensions with at most this many rows are broadcast to every task; larger
-# ones are joined by shuffle (AQE may still broadcast them if they turn out small).
-DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+# Dimensions with at most this many bytes of text are broadcast to every task;
+# larger ones are joined by shuffle, where AQE splits the hot keys.
+DEFAULT_MAX_BROADCAST_BYTES = 128 << 20
 
 
 class DuplicateKeyError(ValueError):
@@ -66,58 +66,52 @@ def dimension_rejects(customer_lines: DataFrame, account_lines: DataFrame) -> Da
 
 @dataclass
 class Dimension:
-    """A validated dimension: unique on ``key``, with its row count."""
+    """A validated dimension: unique on ``key``, with the size of its cells."""
 
     df: DataFrame
     key: str
-    rows: int
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS
+    size: int
+    max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES
 
     @property
     def broadcastable(self) -> bool:
-        return self.rows <= self.max_broadcast_rows
+        return self.size <= self.max_broadcast_bytes
 
     def lookup(self) -> DataFrame:
         """The dimension as the build side of a lookup join: broadcast when
         its checked size allows, otherwise left to a shuffle join."""
         return F.broadcast(self.df) if self.broadcastable else self.df
 
-    def prepared(self, partitions: int | None = None) -> "Dimension":
-        """A copy for repeated use (one per micro-batch of a stream).
+    def prepared(self) -> "Dimension":
+        """A cached copy for repeated use (one per micro-batch of a stream).
 
-        A broadcastable dimension is cached as it is. A larger one is hash
-        partitioned by its key into ``partitions`` (the session's shuffle
-        partitions by default) and cached, so a join on the key with the same
-        number of partitions only shuffles the other side.
+        It keeps no partitioning by its key: AQE splits hot accounts only
+        where both sides of the join are shuffled.
         """
-        df = self.df
-        if not self.broadcastable:
-            n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-            df = df.repartition(n, self.key)
-        return Dimension(df.persist(), self.key, self.rows, self.max_broadcast_rows)
+        return Dimension(self.df.persist(), self.key, self.size, self.max_broadcast_bytes)
 
 
 def validate_unique(df: DataFrame, key: str, name: str) -> int:
-    """Count the rows and fail if any ``key`` repeats. One aggregation job."""
-    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    stats = per_key.agg(F.sum("n").alias("rows"), F.max("n").alias("most")).first()
-    rows, most = (stats["rows"] or 0), (stats["most"] or 0)
-    if most > 1:
+    """Bytes of all cells; fails if any ``key`` repeats. One aggregation job."""
+    cells = sum((F.coalesce(F.octet_length(c), F.lit(0)) + 16 for c in df.columns), F.lit(0).cast("long"))
+    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.sum(cells).alias("size"))
+    stats = per_key.agg(F.sum("size").alias("size"), F.max("n").alias("most")).first()
+    if (stats["most"] or 0) > 1:
         example = per_key.filter(F.col("n") > 1).select(key).first()[0]
-        raise DuplicateKeyError(f"{name}: {key} {example!r} occurs on {most} accepted lines")
-    return int(rows)
+        raise DuplicateKeyError(f"{name}: {key} {example!r} occurs on {stats['most']} accepted lines")
+    return stats["size"] or 0
 
 
-def load_customers(lines: DataFrame, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> Dimension:
+def load_customers(lines: DataFrame, max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> Dimension:
     """Parse, check and return the customer dimension ``(customer_id, customer_name)``."""
     df = accepted(parse_customer_lines(lines), CUSTOMER_COLUMNS)
-    rows = validate_unique(df, "customer_id", "customer dimension")
-    return Dimension(df, "customer_id", rows, max_broadcast_rows)
+    size = validate_unique(df, "customer_id", "customer dimension")
+    return Dimension(df, "customer_id", size, max_broadcast_bytes)
 
 
-def load_accounts(lines: DataFrame, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> Dimension:
+def load_accounts(lines: DataFrame, max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> Dimension:
     """Parse, check and return the account dimension
     ``(account_number, customer_id, card_number, expiration)``."""
     df = accepted(parse_account_lines(lines), ACCOUNT_COLUMNS)
-    rows = validate_unique(df, "account_number", "account dimension")
-    return Dimension(df, "account_number", rows, max_broadcast_rows)
+    size = validate_unique(df, "account_number", "account dimension")
+    return Dimension(df, "account_number", size, max_broadcast_bytes)

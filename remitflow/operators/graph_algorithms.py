@@ -78,12 +78,20 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None) ->
             return labels.select("vertex", F.col("label").alias("component"))
 
 
+# A vertex with more links than this is spread over several join keys.
+LINKS_PER_KEY = 1_000_000
+
+
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """``(vertex, rank)`` by power iteration to a total change below ``tolerance``.
 
     Vertices are every edge end; edges are distinct ``(src, dst)`` with
     ``src != dst``. Rank of vertices without out-edges is spread evenly
     over all vertices, so ranks always sum to 1.
+
+    The links are cached partitioned by source, so a round shuffles only the
+    ranks. The links of a hot source are dealt over several keys, and its
+    rank is sent to each.
     """
     ends = edges.select("src", "dst").filter(F.col("src").isNotNull() & F.col("dst").isNotNull())
     verts = ends.select(F.col("src").alias("vertex")).unionByName(
@@ -91,7 +99,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     links = ends.filter(F.col("src") != F.col("dst")).distinct()
     # Written out: AQE splits a hot source only where both join sides come straight from a shuffle.
     outdeg = _checkpoint(links.groupBy(F.col("src").alias("vertex")).agg(F.count(F.lit(1)).alias("_out")))
-    links = _checkpoint(links.join(outdeg.withColumnRenamed("vertex", "src"), "src"))
+    keys = F.ceil(F.col("_out") / LINKS_PER_KEY)
+    links = (_checkpoint(links.join(outdeg.withColumnRenamed("vertex", "src"), "src"))
+             .withColumn("_key", F.pmod(F.xxhash64("dst"), keys))
+             .repartition(int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions")), "src", "_key").persist())
     n = verts.count()
     if n == 0:
         return verts.select("vertex", F.lit(0.0).alias("rank"))
@@ -100,7 +111,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     dangling = state.filter(F.col("_out") == 0).agg(F.sum("rank")).first()[0] or 0.0
     loop = _Iterations()
     while True:
-        contrib = (links.join(state.select(F.col("vertex").alias("src"), "rank"), "src")
+        ranks = state.filter(F.col("_out") > 0).select(
+            F.col("vertex").alias("src"), "rank", F.explode(F.sequence(F.lit(0).cast("long"), keys - 1)).alias("_key"))
+        contrib = (links.join(ranks, ["src", "_key"])
                    .groupBy(F.col("dst").alias("vertex"))
                    .agg(F.sum(F.col("rank") / F.col("_out")).alias("_in")))
         base = (1.0 - damping) / n + damping * dangling / n
@@ -113,6 +126,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
         state = nxt.drop("_prev")
         dangling = stats["dangling"] or 0.0
         if stats["moved"] < tolerance:
+            links.unpersist()
             return state.select("vertex", "rank")
 
 

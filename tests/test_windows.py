@@ -71,7 +71,7 @@ def test_late_deliveries(spark, sf001):
             expected[r.delivery_id] = (best - t) / 1e6
         best = t if best is None else max(best, t)
     got = {r.delivery_id: r.lateness_seconds for r in
-           analytics.late_deliveries(spark.read.parquet(f"{sf001}/transfer_messages.parquet"), bucket_size=997).collect()}
+           analytics.late_deliveries(spark.read.parquet(f"{sf001}/transfer_messages.parquet"), rows_per_range=997).collect()}
     assert set(got) == set(expected)
     for k, v in expected.items():
         assert got[k] == pytest.approx(v, abs=1e-6)
