@@ -103,6 +103,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     links = (_checkpoint(links.join(outdeg.withColumnRenamed("vertex", "src"), "src"))
              .withColumn("_key", F.pmod(F.xxhash64("dst"), keys))
              .repartition(int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions")), "src", "_key").persist())
+    links.count()  # Spark only knows how cached rows are partitioned once they are stored
     n = verts.count()
     if n == 0:
         return verts.select("vertex", F.lit(0.0).alias("rank"))
