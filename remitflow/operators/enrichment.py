@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from remitflow.functions.money import amount6
 from remitflow.operators.dimensions import Dimension
+from remitflow.operators.messages import parsed_deliveries
+from remitflow.sources.tables import broker_delivery_id
 
 ENRICHED_COLUMNS = [
     "delivery_id", "id", "amount", "amount6",
@@ -76,3 +78,29 @@ def unmatched_rows(matched: DataFrame) -> DataFrame:
     """Transfers that miss the graph, with the first reason that applies."""
     return matched.filter(F.col("reason").isNotNull()).select(
         "delivery_id", "id", "nameOrig", "nameDest", "reason")
+
+
+def delivery_outcomes(messages: DataFrame, accounts: Dimension, customers: Dimension) -> DataFrame:
+    """``(delivery_id, outcome, reason)`` for every delivery.
+
+    ``redelivery`` was dropped as a repeat, ``rejected`` could not be parsed,
+    ``unmatched`` misses the graph and ``matched`` reaches it.
+    """
+    kept = parsed_deliveries(messages).select(
+        "delivery_id", "nameOrig", "nameDest", "amount", F.col("reason").alias("reject_reason"))
+    judged = match_transfers(kept, accounts, customers).select(
+        "delivery_id", F.lit(True).alias("_kept"), "reject_reason", F.col("reason").alias("_unmatched"))
+    return messages.select("delivery_id").join(judged, "delivery_id", "left").select(
+        "delivery_id",
+        F.when(F.col("_kept").isNull(), "redelivery").when(F.col("reject_reason").isNotNull(), "rejected")
+        .when(F.col("_unmatched").isNotNull(), "unmatched").otherwise("matched").alias("outcome"),
+        F.coalesce("reject_reason", "_unmatched").alias("reason"))
+
+
+def broker_record_outcomes(records: DataFrame, accounts: Dimension, customers: Dimension) -> DataFrame:
+    """Outcome of every broker record, named by ``partition_id`` and ``record_offset``."""
+    keyed = records.withColumn("delivery_id", broker_delivery_id("partition_id", "record_offset"))
+    partition = F.col("delivery_key").bitwiseAND(F.lit((1 << 16) - 1)).cast("int")
+    return delivery_outcomes(keyed, accounts, customers).withColumnRenamed("delivery_id", "delivery_key").select(
+        partition.alias("partition_id"), F.shiftright("delivery_key", 16).alias("record_offset"),
+        "delivery_key", "outcome", "reason")

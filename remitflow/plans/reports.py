@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from remitflow.operators import analytics, dimensions, messages, windows
+from remitflow.operators import analytics, dimensions, history, messages, windows
 from remitflow.plans.inputs import TransferInputs
 
 
@@ -171,6 +171,21 @@ def unmatched_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("transfers"), F.count_distinct(at_fault).alias("accounts"))
 
 
+def daily_account_balances(spark: SparkSession, folder: str) -> DataFrame:
+    """Closing balance of every account on every day, for daily reporting."""
+    return history.daily_balances(_inputs(spark, folder).transactions)
+
+
+def transfer_history_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """What each transfer's origin account had done before it, for fraud review."""
+    return history.history_profile(_inputs(spark, folder).transactions)
+
+
+def trace_fraud_money(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled fraud and all transfers that pass its money on within a day."""
+    return history.fraud_trail(_inputs(spark, folder).transactions)
+
+
 # Reference SQL (DuckDB dialect) over the stored transaction table, used by
 # the tests to check the Spark plans above on real tables.
 

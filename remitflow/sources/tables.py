@@ -7,7 +7,7 @@ and push filters down.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitflow.schemas import LINE_SCHEMA, MESSAGE_SCHEMA
@@ -42,6 +42,14 @@ def read_messages(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(MESSAGE_SCHEMA).parquet(path)
 
 
+def broker_delivery_id(partition: str, offset: str) -> Column:
+    """One number for each broker record, in order of offset, then partition.
+
+    Offsets repeat across partitions. A topic has fewer than 65,536 partitions.
+    """
+    return F.shiftleft(F.col(offset).cast("long"), 16) + F.col(partition)
+
+
 def read_message_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
                         fmt: str = "parquet", options: dict[str, str] | None = None,
                         max_bytes_per_trigger: int = 64 << 30) -> DataFrame:
@@ -53,8 +61,8 @@ def read_message_stream(spark: SparkSession, path: str, max_files_per_trigger: i
     ``fmt='parquet'`` watches a folder of delivery files (oldest first).
     ``fmt='kafka'`` reads a Kafka topic (needs the Kafka connector on the
     classpath) and maps its columns onto the envelope: ``offset`` and
-    ``partition`` as the delivery id (offsets repeat across partitions), ``timestamp`` as the publish time, ``key`` as ordering key,
-    headers ``id``, ``origin`` and ``content_type`` as attributes.
+    ``partition`` as the delivery id, ``timestamp`` as the publish time,
+    ``key`` as ordering key, headers ``id``, ``origin`` and ``content_type`` as attributes.
     """
     reader = spark.readStream
     for k, v in (options or {}).items():
@@ -66,7 +74,7 @@ def read_message_stream(spark: SparkSession, path: str, max_files_per_trigger: i
             return F.expr(f"try_cast(try_element_at(filter(headers, h -> h.key = '{name}'), 1).value AS STRING)")
 
         return raw.select(
-            (F.shiftleft("offset", 16) + F.col("partition")).alias("delivery_id"),
+            broker_delivery_id("partition", "offset").alias("delivery_id"),
             F.col("timestamp").alias("publish_time"),
             F.col("key").cast("string").alias("ordering_key"),
             F.struct(header("id").alias("id"), header("origin").alias("origin"),
