@@ -1,17 +1,15 @@
-"""Benchmark decontamination: rare n-gram seeds, then Smith-Waterman alignment.
-
-A first pass counts in how many documents each n-gram of the benchmark
-occurs. The rarest n-gram of every stretch of an item becomes a seed, so
-common phrases cost nothing, yet every stretch has a seed even where copies
-of the item made all its n-grams frequent. A second pass looks for seeds in
-the documents and aligns the passage around each with the item, which finds
-edited and paraphrased copies as well as exact ones.
+"""Benchmark decontamination: n-gram seeds, then Smith-Waterman alignment.
+
+Every n-gram of a benchmark item is a seed, so an edited copy is found by
+whatever n-gram the edits left whole. Around each seed in a document, the
+words that the passage shares with the item bound the score that an alignment
+could reach. Common phrases fail that bound, so only passages that may be
+copies are aligned.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -32,11 +30,6 @@ class Items:
     texts: list[np.ndarray]
     vocabulary: dict[bytes, int]
     ngram: int
-    grams: np.ndarray = field(init=False)  # sorted codes of all n-grams
-
-    def __post_init__(self) -> None:
-        codes = [self.codes(t) for t in self.texts]
-        self.grams = np.unique(np.concatenate([np.array([], np.int64), *codes]))
 
     def numbers(self, words: list[bytes]) -> np.ndarray:
         """Word numbers from 1; 0 for words that no item has."""
@@ -79,46 +72,12 @@ def read_items(benchmark: DataFrame, ngram: int, items_per_block: int) -> list[I
     return blocks
 
 
-def document_counts(docs: DataFrame, items: Items) -> np.ndarray:
-    """In how many documents each of ``items.grams`` occurs, over all documents."""
-    shared = docs.sparkSession.sparkContext.broadcast(items)
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        block = shared.value
-        total = np.zeros(len(block.grams), np.int64)
-        for batch in batches:
-            for text in batch["text"]:
-                total[grams_in(block, text or b"")] += 1
-        used = np.nonzero(total)[0]
-        yield pd.DataFrame({"gram": used, "n": total[used]})
-
-    counts = np.zeros(len(items.grams), np.int64)
-    found = (docs.select(F.col("text").cast("binary").alias("text")).mapInPandas(count, "gram long, n long")
-             .groupBy("gram").agg(F.sum("n").alias("n")).toPandas())
-    counts[found["gram"]] = found["n"]
-    return counts
-
-
-def grams_in(items: Items, text: bytes) -> np.ndarray:
-    """Positions in ``items.grams`` of the n-grams that a text has."""
-    found = [np.array([], np.int64)]
-    for part in stretches(text):
-        codes = items.codes(items.numbers(words_of(part)))
-        codes = np.unique(codes[codes >= 0])
-        at = np.minimum(np.searchsorted(items.grams, codes), len(items.grams) - 1)
-        found.append(at[items.grams[at] == codes])
-    return np.unique(np.concatenate(found))
-
-
-def choose_seeds(items: Items, counts: np.ndarray, spread: int) -> dict[int, list[tuple[int, int]]]:
-    """``{n-gram code: [(item, place)]}``: the rarest n-gram of every ``spread`` consecutive ones."""
+def seeds_of(items: Items) -> dict[int, list[tuple[int, int]]]:
+    """``{n-gram code: [(item, place)]}`` for every n-gram of the items."""
     seeds: dict[int, list[tuple[int, int]]] = {}
     for item, text in enumerate(items.texts):
-        codes = items.codes(text)
-        rarity = counts[np.searchsorted(items.grams, codes)]
-        places = {i + int(rarity[i:i + spread].argmin()) for i in range(max(1, len(codes) - spread + 1))}
-        for place in sorted(places):
-            seeds.setdefault(int(codes[place]), []).append((item, place))
+        for place, code in enumerate(items.codes(text).tolist()):
+            seeds.setdefault(code, []).append((item, place))
     return seeds
 
 
@@ -145,20 +104,22 @@ def leaks_in(text: bytes | None, items: Items, seeds: dict[int, list[tuple[int,
         numbers = items.numbers(words)
         grams = items.codes(numbers)
         at = np.minimum(np.searchsorted(codes, grams), len(codes) - 1)
-        tried: dict[int, int] = {}  # per item, the end of the last passage that was aligned
+        tried: set[tuple[int, int]] = set()
         for place in np.nonzero(codes[at] == grams)[0].tolist():
             for item, inside in seeds[int(grams[place])]:
+                if (item, place - inside) in tried:
+                    continue
+                tried.add((item, place - inside))
                 length = len(items.texts[item])
                 margin = length // 4 + 2
                 start = max(0, place - inside - margin)
-                if place - inside < tried.get(item, -length):
-                    continue
                 passage = numbers[start:place - inside + length + margin]
+                bound = np.isin(items.texts[item], passage).sum() / length  # no alignment scores more
+                if bound < min_score or bound <= best.get(item, (0.0, 0))[0]:
+                    continue
                 score = align(items.texts[item], passage)
-                if score >= min_score:
-                    tried[item] = place - inside + length
-                    if score > best.get(item, (0.0, 0))[0]:
-                        best[item] = score, passed + start
+                if score >= min_score and score > best.get(item, (0.0, 0))[0]:
+                    best[item] = score, passed + start
         # An item across the cut is found when its words come again with the next stretch.
         tail = words[-2 * max(map(len, items.texts)):]
         overlap = b" ".join(tail)
@@ -175,19 +136,18 @@ def _leak_column(shared, min_score: float) -> Column:
     return leaks(F.col("text").cast("binary"))
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.6, ngram: int = 3, spread: int = 6,
+def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.6, ngram: int = 3,
                items_per_block: int = 20_000) -> Column:
     """Column with the benchmark items that the whole ``text`` of each row of ``docs`` holds.
 
     ``score`` is the alignment score as a share of a perfect match;
     ``first_word`` is where the aligned passage begins. The benchmark is
-    read in blocks of ``items_per_block`` items, which bounds what is
-    broadcast; each block costs one more pass to count its n-grams.
+    read in blocks of ``items_per_block`` items, which bounds what is broadcast.
     NULL and empty texts hold none.
     """
     column = F.array().cast(LEAKS)
     for items in read_items(benchmark, ngram, items_per_block):
-        seeds = choose_seeds(items, document_counts(docs, items), spread)
+        seeds = seeds_of(items)
         shared = docs.sparkSession.sparkContext.broadcast((items, seeds, np.array(sorted(seeds))))
         column = F.concat(column, _leak_column(shared, min_score))
     return column

@@ -67,6 +67,18 @@ def test_exact_and_edited_items_are_found_and_others_are_not(spark, odd_docs, no
     assert decontamination.leaked_items(docs, benchmark.limit(0)).count() == 0
 
 
+def test_items_are_found_where_edited_copies_are_all_there_is(spark):
+    rng = random.Random(8)
+    items = [(i, text_of(rng, 30)) for i in range(40)]
+    edited = lambda text, k: " ".join("new" if i % 6 == k else w for i, w in enumerate(text.split()))
+    rows = [(i, f"{text_of(rng, 50)} {edited(text, i % 6)} {text_of(rng, 20)}") for i, text in items]
+    rows += [(100 + i, text) for i, text in items[:20]]  # an exact copy elsewhere hides no edited one
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.leaked_items(docs, benchmark).collect()}
+    assert found == {(i, i) for i in range(40)} | {(100 + i, i) for i in range(20)}
+
+
 def test_item_in_a_very_long_text_is_found_across_stretches(spark):
     rng = random.Random(9)
     item = text_of(rng, 40)
