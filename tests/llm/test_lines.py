@@ -31,6 +31,16 @@ def test_repeated_runs_equal_slow_version(spark):
         assert {r.doc_id: r.text for r in found} == slow_dedup(rows, window)
 
 
+def test_one_or_two_repeated_lines_go_if_they_are_long(spark):
+    words = lambda name, n: " ".join(f"{name}{k}" for k in range(n))
+    long, half, rest = words("long", 12), words("half", 6), words("rest", 5)
+    texts = [f"{long}\n{half}\n{rest}\nshort", f"own a\n{long.upper()}\nown b", long, f"own c\n{half}\n\n{rest}\nown d",
+             f"own e\n{half}\nown f", f"{long}\n{half}\nown g", "short"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(docs).collect()}
+    assert found == {0: texts[0], 1: "own a\nown b", 2: "", 3: "own c\nown d", 4: texts[4], 5: "own g", 6: "short"}
+
+
 def test_line_dedup_keeps_rows_and_columns(odd_docs, no_docs):
     found = line_dedup.remove_repeated_lines(odd_docs)
     assert found.columns == odd_docs.columns and found.count() == odd_docs.count()
