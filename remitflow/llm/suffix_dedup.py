@@ -3,9 +3,10 @@
 Only suffixes at minimisers are kept: of every window of word positions, the
 one whose next words have the smallest hash. Passages that are long enough
 have a minimiser in common wherever they stand. The suffixes are sorted by
-their first words, so those that begin alike are neighbours, and a suffix is
-compared with the nearest neighbours from other documents only. Matches are
-then extended left and right, word by word, and those of one document merge.
+their first words, so those that begin alike are neighbours. Neighbours are
+compared over the full length of a passage from each start that the window
+allows, all at once by hashes, so a passage is found however many documents
+share a part of it. Matches of one document that overlap merge.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from remitflow.operators.graph_algorithms import checkpointed
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 2 ** 64)
 SUFFIX = "key long, doc_id long, place long, words long, around binary"
-MATCH = "doc_id long, first_word long, end_word long, other_id long, edge binary, key long, place long, words long"
+MATCH = "doc_id long, first_word long, end_word long, other_id long, passage long"
 
 
 def powers(base: int, n: int) -> np.ndarray:
@@ -36,9 +37,12 @@ def powers(base: int, n: int) -> np.ndarray:
 def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hashes of the slices ``values[start:end]``: equal slices have equal hashes anywhere."""
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * powers(INVERSE, len(values)))])
-    mixed = (sums[ends] - sums[starts]) * powers(BASE, len(values) + 1)[starts]
-    mixed ^= mixed >> np.uint64(32)
-    mixed *= np.uint64(0xD6E8FEB86659FD93)
+    return mix((sums[ends] - sums[starts]) * powers(BASE, len(values) + 1)[starts])
+
+
+def mix(values: np.ndarray) -> np.ndarray:
+    """``values`` with their bits spread."""
+    mixed = (values ^ values >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
     return mixed ^ mixed >> np.uint64(29)
 
 
@@ -70,7 +74,7 @@ def minimisers(hashes: np.ndarray, keys: np.ndarray, window: int) -> np.ndarray:
 
 
 def emit_suffixes(min_words: int, window: int) -> Callable:
-    """Suffixes of each document: the hash of their first words, with ``window`` one-byte
+    """Suffixes of each document: the hash of their first words, with ``window`` two-byte
     word hashes before them and as many after those first words."""
     head = min_words - window + 1
 
@@ -83,14 +87,14 @@ def emit_suffixes(min_words: int, window: int) -> Callable:
                 starts = np.arange(len(hashes) - head + 1)
                 keys = range_hashes(hashes, starts, starts + head)
                 places = minimisers(hashes, keys, window)
-                padded = np.concatenate([np.zeros(window, np.uint8), (hashes >> np.uint64(56)).astype(np.uint8),
-                                         np.zeros(window, np.uint8)])
+                padded = np.concatenate([np.zeros(window, np.uint16), (hashes >> np.uint64(48)).astype(np.uint16),
+                                         np.zeros(window, np.uint16)])
                 slices = np.lib.stride_tricks.sliding_window_view(padded, window)
                 around = np.hstack([slices[places], slices[places + window + head]])
                 n = len(places)
                 yield pa.RecordBatch.from_arrays([
                     pa.array(keys[places].view(np.int64)), pa.array(np.full(n, doc_id)), pa.array(places),
-                    pa.array(np.full(n, len(hashes))), fixed_binary(around)],
+                    pa.array(np.full(n, len(hashes))), fixed_binary(around.view(np.uint8))],
                     names=["key", "doc_id", "place", "words", "around"])
     return run
 
@@ -102,48 +106,60 @@ def fixed_binary(rows: np.ndarray) -> pa.Array:
         None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(rows))])
 
 
-def common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Length of the common beginning of each pair of rows."""
-    differ = a != b
-    return np.where(differ.any(axis=1), differ.argmax(axis=1), a.shape[1])
+def groups(values: np.ndarray, doc_id: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest and largest ``doc_id`` among the rows with the same of the sorted ``values``, for each row."""
+    starts = np.nonzero(np.concatenate([[True], values[1:] != values[:-1]]))[0]
+    sizes = np.diff(np.append(starts, len(values)))
+    return tuple(np.repeat(f.reduceat(doc_id, starts), sizes) for f in (np.minimum, np.maximum))
 
 
-def compare_neighbours(min_words: int, window: int, edges: bool) -> Callable:
-    """Matches of sorted suffixes with the nearest ones from other documents.
+def compare_neighbours(min_words: int, window: int) -> Callable:
+    """Matches of sorted suffixes with those from other documents that begin alike.
 
-    With ``edges``, the first and last rows of a partition are passed on
-    besides, since their neighbours may be in the partition before or after.
+    Suffixes that begin like the first or last of a partition may go on in the
+    partition before or after. For these, the hash of each ``passage`` of
+    ``min_words`` words is passed on besides, once for all documents here.
     """
-    head = min_words - window + 1
+    side = window - 1  # words of a passage besides the first ones of the suffix
+    top = np.uint64(pow(BASE, max(side - 1, 0), 2 ** 64))
 
     def matches(t: dict[str, np.ndarray], at_start: bool, at_end: bool) -> Iterator[pa.RecordBatch]:
-        n = len(t["key"])
-        new_doc = np.ones(n + 1, bool)
-        new_doc[1:-1] = (t["key"][1:] != t["key"][:-1]) | (t["doc_id"][1:] != t["doc_id"][:-1])
-        run = np.nonzero(new_doc)[0]  # where rows of another document or key begin
-        number = np.cumsum(new_doc[:-1]) - 1
-        before, after = run[number] - 1, run[number + 1]
-        for other in before, after:
-            near = np.clip(other, 0, n - 1)
-            mine = np.nonzero((other >= 0) & (other < n) & (t["key"][near] == t["key"]))[0]
-            theirs = near[mine]
-            a, b = t["around"][mine], t["around"][theirs]
-            left = np.minimum(common(a[:, :window][:, ::-1], b[:, :window][:, ::-1]),
-                              np.minimum(t["place"][mine], t["place"][theirs]))
-            room = np.minimum(*(t["words"][i] - t["place"][i] for i in (mine, theirs))) - head
-            right = np.minimum(common(a[:, window:], b[:, window:]), room)
-            yield batch_of(t, mine, t["place"][mine] - left, t["place"][mine] + head + right, t["doc_id"][theirs])
-        if edges:
-            rows = np.unique(np.concatenate([np.arange(run[1]) if at_start else [], np.arange(run[-2], n)
-                                             if at_end else []]).astype(int))
-            yield batch_of(t, rows, t["place"][rows], t["place"][rows], t["doc_id"][rows], edge=True)
-
-    def batch_of(t, rows, first, end, other, edge=False) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([
-            pa.array(t["doc_id"][rows]), pa.array(first), pa.array(end), pa.array(other),
-            fixed_binary(t["around"][rows]) if edge else pa.nulls(len(rows), pa.binary()),
-            *(pa.array(t[c][rows]) for c in ("key", "place", "words"))],
-            names=["doc_id", "first_word", "end_word", "other_id", "edge", "key", "place", "words"])
+        border = at_start & (t["key"] == t["key"][0]) | at_end & (t["key"] == t["key"][-1])
+        low, high = groups(t["key"], t["doc_id"])
+        open_rows = np.nonzero((low != high) | border)[0]
+        border = border[open_rows]
+        key, doc_id, place, words, around = (t[c][open_rows] for c in ("key", "doc_id", "place", "words", "around"))
+        first, end, other = place.copy(), place.copy(), np.full(len(place), np.iinfo(np.int64).max)
+        rolling = np.zeros(len(place), np.uint64)
+        for i in reversed(range(side)):
+            rolling = rolling * np.uint64(BASE) + around[:, window + i]
+        for back in range(window):  # the passage begins so many words before the suffix
+            if back:
+                rolling = (rolling - around[:, window + side - back] * top) * np.uint64(BASE) + around[:, window - back]
+            rows = np.nonzero((place >= back) & (place - back + min_words <= words))[0]
+            if not len(rows):
+                continue
+            passage = mix(rolling[rows] + mix(key[rows].view(np.uint64) + np.uint64(back)))
+            order = np.argsort(passage)
+            rows, passage = rows[order], passage[order]
+            low, high = groups(passage, doc_id[rows])
+            is_first = doc_id[rows] == low
+            found = rows[low != high]
+            first[found] = place[found] - back
+            end[found] = np.maximum(end[found], place[found] - back + min_words)
+            other[found] = np.minimum(other[found], np.where(is_first, high, low)[low != high])
+            passed = is_first & border[rows]
+            if passed.any():
+                at = rows[passed]
+                yield batch_of(doc_id[at], place[at] - back, place[at] - back + min_words, None,
+                               passage[passed].view(np.int64))
+        found = end > place
+        yield batch_of(doc_id[found], first[found], end[found], other[found], None)
+
+    def batch_of(*columns: np.ndarray | None) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.nulls(len(columns[0]), pa.int64()) if c is None else pa.array(c) for c in columns],
+            names=["doc_id", "first_word", "end_word", "other_id", "passage"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[dict[str, np.ndarray]] = []
@@ -152,7 +168,7 @@ def compare_neighbours(min_words: int, window: int, edges: bool) -> Callable:
             if not batch.num_rows:
                 continue
             t = {c: batch.column(c).to_numpy() for c in ("key", "doc_id", "place", "words")}
-            t["around"] = np.frombuffer(b"".join(batch.column("around").to_pylist()), np.uint8).reshape(-1, 2 * window)
+            t["around"] = np.frombuffer(b"".join(batch.column("around").to_pylist()), np.uint16).reshape(-1, 2 * window)
             last = int(np.nonzero(t["key"] == t["key"][-1])[0][0])  # this key may go on
             if last:
                 done = [*held, {c: v[:last] for c, v in t.items()}]
@@ -168,8 +184,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, window: int = 24) ->
     """``(doc_id, first_word, end_word, other_id)``: passages of at least ``min_words``
     words that another document has too.
 
-    ``other_id`` is the smallest id among the neighbours that share a part of
-    the passage; where it is smaller than ``doc_id``, the passage can go.
+    ``other_id`` is another document with a part of the passage, and smaller
+    than ``doc_id`` if any such document is; then the passage can go.
     Words are compared in lower case and without ASCII punctuation, and are
     counted from 0. Rows with the same id are one document. Rows without id
     or text have no passages.
@@ -182,14 +198,15 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, window: int = 24) ->
     found = checkpointed(
         texts.dropna().mapInArrow(emit_suffixes(min_words, window), SUFFIX)
         .repartitionByRange(*columns).sortWithinPartitions(*columns)
-        .mapInArrow(compare_neighbours(min_words, window, True), MATCH))
-    # A few rows per partition: neighbours that the partitioning separated.
-    borders = (found.filter(F.col("edge").isNotNull())
-               .select("key", "doc_id", "place", "words", F.col("edge").alias("around"))
-               .repartition(1).sortWithinPartitions(*columns)
-               .mapInArrow(compare_neighbours(min_words, window, False), MATCH))
-    matches = found.filter(F.col("edge").isNull()).unionByName(borders).select(
-        "doc_id", "first_word", "end_word", "other_id")
+        .mapInArrow(compare_neighbours(min_words, window), MATCH))
+    # Passages whose suffixes the partitioning may have separated: a few rows per partition each.
+    same = Window.partitionBy("passage")
+    separated = (found.filter(F.col("passage").isNotNull())
+                 .withColumn("low", F.min("doc_id").over(same)).withColumn("high", F.max("doc_id").over(same))
+                 .filter(F.col("low") != F.col("high"))
+                 .select("doc_id", "first_word", "end_word", F.when(F.col("doc_id") == F.col("low"), F.col("high"))
+                         .otherwise(F.col("low")).alias("other_id")))
+    matches = found.filter(F.col("passage").isNull()).drop("passage").unionByName(separated)
     return merge(matches).filter(F.col("end_word") - F.col("first_word") >= min_words)
 
 

@@ -22,6 +22,32 @@ def test_shared_passages_are_found_with_their_borders(spark):
     assert found == {i: span for i, span in expected.items() if i % 5 != 4}
 
 
+def test_passages_are_found_among_many_that_share_a_part(spark):
+    rng = random.Random(5)
+    common = text_of(rng, 45)
+    before, after = ([text_of(rng, 3) for _ in range(n)] for n in (6, 5))
+    # 60 documents share 45 words and many of them 48, but only pairs share all 51.
+    rows = [(i, f"{text_of(rng, 30 + i)} {before[i % 6]} {common} {after[i % 5]} {text_of(rng, 40)}") for i in range(60)]
+    rows += [(100 + i, f"{text_of(rng, 20)} {common} {text_of(rng, 40)}") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    expected = {(i, 30 + i, 81 + i, (i + 30) % 60) for i in range(60)}
+    settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    former = {name: spark.conf.get(name) for name in settings}
+    assert {tuple(r) for r in passages(docs)} == expected
+    try:
+        for name, value in settings.items():  # so that equal suffixes lie in several partitions
+            spark.conf.set(name, value)
+        assert {tuple(r) for r in passages(docs)} == expected
+    finally:
+        for name, value in former.items():
+            spark.conf.set(name, value)
+
+
+def passages(docs):
+    found = suffix_dedup.repeated_passages(docs)
+    return found.select("doc_id", "first_word", "end_word", "other_id").collect()
+
+
 def test_passages_of_odd_rows(odd_docs, no_docs):
     found = suffix_dedup.repeated_passages(odd_docs).collect()
     assert {(r.doc_id, r.other_id, r.first_word, r.end_word) for r in found} == {(1, 100, 0, 80), (100, 1, 0, 80)}
