@@ -7,11 +7,11 @@ with the operators' default parameters.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from remitflow.llm import (decontamination, language_id, line_dedup, line_quality, packing, simhash, suffix_dedup,
-                           token_counts, toxicity, url_filter)
+from remitflow.llm import (curriculum, decontamination, language_id, line_dedup, line_quality, packing, simhash,
+                           suffix_dedup, token_counts, toxicity, url_filter)
 from remitflow.llm.documents import tokenizer_file
 
 LANGUAGE_PIECES = "byte_bpe_multi_50k.tiktoken"
@@ -72,3 +72,18 @@ def masked_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Verdict on the URL of each web page."""
     return url_filter.judge_urls(table(spark, folder, "pages").select("page_id", F.col("url")))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of each document in a mix of one and a half times all words.
+
+    Sources in order weigh 5, 2 and 1, again and again. Those of weight 5 are
+    used most at first, those of weight 1 at the end.
+    """
+    docs = table(spark, folder, "documents")
+    turn = (F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1) % 3  # one row a source
+    weight = F.get(F.array(F.lit(5.0), F.lit(2.0), F.lit(1.0)), turn)
+    first = F.get(F.array(F.lit(1.5), F.lit(1.0), F.lit(0.5)), turn)
+    point = lambda time, factor: F.struct(F.lit(time).alias("time"), (weight * factor).alias("weight"))
+    schedules = docs.select("source").distinct().select("source", F.array(point(0.0, first), point(1.0, 2 - first)).alias("schedule"))
+    return curriculum.place_documents(docs, schedules, share=1.5, max_repeats=2).drop("text_hash")
