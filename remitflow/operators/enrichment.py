@@ -80,6 +80,13 @@ def unmatched_rows(matched: DataFrame) -> DataFrame:
         "delivery_id", "id", "nameOrig", "nameDest", "reason")
 
 
+def set_aside_rows(matched: DataFrame) -> DataFrame:
+    """The unmatched transfers with what it takes to match them later. A first reason from an earlier attempt stays."""
+    first = F.col("first_reason") if "first_reason" in matched.columns else F.col("reason")
+    return matched.filter(F.col("reason").isNotNull()).select(
+        "delivery_id", "id", "nameOrig", "nameDest", "reason", "amount", first.alias("first_reason"))
+
+
 def delivery_outcomes(messages: DataFrame, accounts: Dimension, customers: Dimension) -> DataFrame:
     """``(delivery_id, outcome, reason)`` for every delivery.
 

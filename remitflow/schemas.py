@@ -76,6 +76,17 @@ UNMATCHED_SCHEMA = T.StructType([
     T.StructField("nameDest", T.StringType()),
     T.StructField("reason", T.StringType()),
 ])
+# The service also keeps what another attempt needs, and the first reason.
+SET_ASIDE_SCHEMA = T.StructType(UNMATCHED_SCHEMA.fields + [
+    T.StructField("amount", T.DoubleType()),
+    T.StructField("first_reason", T.StringType()),
+])
+RECOVERED_SCHEMA = T.StructType([
+    T.StructField("delivery_id", T.LongType()),
+    T.StructField("id", T.LongType()),
+    T.StructField("first_reason", T.StringType()),
+    T.StructField("path_id", T.StringType()),
+])
 
 # Accepted transfers with their delivery, as the service can land them for
 # downstream streaming queries.
