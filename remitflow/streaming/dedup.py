@@ -18,6 +18,8 @@ from remitflow.sinks import tables
 from remitflow.sources.tables import read_message_stream
 from remitflow.streaming.service import SEEN_SCHEMA
 
+MAX_NAMED_BUCKETS = 10_000
+
 
 def first_within_horizon(deliveries: DataFrame, horizon_seconds: int) -> DataFrame:
     """Rows of ``deliveries`` without an earlier delivery of their id within the horizon.
@@ -39,6 +41,19 @@ def first_within_horizon(deliveries: DataFrame, horizon_seconds: int) -> DataFra
     return first.join(near, repeats, "left_anti")
 
 
+def buckets_near(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Rows of ``stored`` in the buckets of ``deliveries`` and their neighbours.
+
+    A micro-batch spans few buckets. They are named by value, so that the scan
+    opens no others; a join would read the whole history.
+    """
+    near = deliveries.select(F.explode(F.array(*(F.col("bucket") + i for i in (-1, 0, 1)))).alias("bucket")).distinct()
+    named = [r["bucket"] for r in near.limit(MAX_NAMED_BUCKETS + 1).collect()]
+    if len(named) > MAX_NAMED_BUCKETS:
+        return stored.join(near, "bucket", "left_semi")
+    return stored.filter(F.col("bucket").isin(named))
+
+
 def deduplicate_stream(spark: SparkSession, source_path: str, root: str, horizon_hours: float = 2,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Process all messages available at ``source_path``; return every kept delivery so far.
@@ -62,9 +77,8 @@ def deduplicate_stream(spark: SparkSession, source_path: str, root: str, horizon
         new = batch.select(message_id().alias("message_id"), "delivery_id", "publish_time",
                            bucket_of("publish_time").alias("bucket")).persist()
         with_id = new.filter(F.col("message_id").isNotNull())
-        buckets = with_id.select(F.explode(F.array(*(F.col("bucket") + i for i in (-1, 0, 1)))).alias("bucket")).distinct()
         stored = spark.read.schema(stored_schema).parquet(seen)
-        history = stored.filter(F.col(tables.BATCH) < batch_id).join(buckets, "bucket", "left_semi").select(*new.columns)
+        history = buckets_near(stored.filter(F.col(tables.BATCH) < batch_id), with_id).select(*new.columns)
         first = first_within_horizon(history.unionByName(with_id), seconds)
         fresh = first.join(with_id.select("delivery_id"), "delivery_id", "left_semi")
         names = SEEN_SCHEMA.fieldNames()

@@ -7,6 +7,7 @@ import pytest
 from remitflow.operators.messages import kept_deliveries
 from remitflow.plans import streams
 from remitflow.session import scratch_dir
+from remitflow.streaming import dedup
 from remitflow.streaming.dedup import deduplicate_stream
 from tests.helpers import messages_df
 
@@ -41,3 +42,15 @@ def test_long_horizon_keeps_what_full_deduplication_keeps(spark, sf001):
     out = streams.stream_dedup_horizon(spark, sf001, horizon_hours=100_000)
     full = kept_deliveries(spark.read.parquet(f"{sf001}/transfer_messages.parquet"))
     assert {r.delivery_id for r in out.collect()} == {r.delivery_id for r in full.select("delivery_id").collect()}
+
+
+@pytest.mark.parametrize("limit", [2, 10_000])
+def test_only_the_buckets_nearby_are_read(spark, monkeypatch, limit):
+    monkeypatch.setattr(dedup, "MAX_NAMED_BUCKETS", limit)
+    path = f"{scratch_dir(spark, 'buckets')}/seen"
+    spark.range(50).selectExpr("id AS delivery_id", "id AS bucket").write.partitionBy("bucket").parquet(path)
+    stored = spark.read.schema("delivery_id long, bucket long").parquet(path)
+    found = dedup.buckets_near(stored, spark.createDataFrame([(7,), (7,), (20,)], "bucket long"))
+    assert sorted(r.delivery_id for r in found.collect()) == [6, 7, 8, 19, 20, 21]
+    scan = found._jdf.queryExecution().executedPlan().toString()
+    assert ("bucket" in scan.split("PartitionFilters: [")[1].split("]")[0] and " IN " in scan) == (limit > 6)
