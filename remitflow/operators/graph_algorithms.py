@@ -10,8 +10,9 @@ recomputes one iteration.
 from __future__ import annotations
 
 from itertools import count
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from remitflow.session import checkpoint_dir
@@ -232,59 +233,127 @@ def _bitmap_reach(e: DataFrame) -> DataFrame:
         "vertex", "members")
 
 
-def reach_counts(edges: DataFrame) -> DataFrame:
-    """``(vertex, reached)`` for every edge source: the number of other
-    vertices reachable along one or more directed edges.
+class Collapsed(NamedTuple):
+    """A directed graph whose largest strongly connected part is one vertex.
 
-    Exact. Transfer graphs usually have one giant strongly connected
-    component, whose members all reach the same set. It is found by a
-    forward and a backward breadth-first search from a high-degree pivot
-    (their intersection) and collapsed into the pivot, so its members need
-    neither their own reach bitmaps nor bit positions in anyone else's; the
-    counts are corrected with its size for every vertex that reaches it.
-    The remaining state is one bitmap per other source, so the worst case
-    (no large component) is still quadratic, as any exact all-sources
-    reachability is.
+    ``links`` are its edges; ``members (vertex, representative)`` names for every vertex the one that stands for
+    it; ``upstream (representative)`` are those that reach the collapsed part, which has ``size`` vertices.
     """
-    e = _checkpoint(edges.select("src", "dst").filter(
-        F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct())
-    links = e.filter(F.col("src") != F.col("dst"))
+
+    links: DataFrame
+    members: DataFrame
+    upstream: DataFrame
+    size: int
+
+
+def collapse_core(edges: DataFrame) -> Collapsed | None:
+    """Collapse the strongly connected part around a vertex with many links; None if no vertex has links both ways.
+
+    The part is found by a forward and a backward breadth-first search. All
+    its vertices reach the same others, so their reach is worked out once.
+    ``edges (src, dst)`` are distinct and without NULLs.
+    """
+    links = edges.filter(F.col("src") != F.col("dst"))
     outs = links.groupBy(F.col("src").alias("v")).agg(F.count(F.lit(1)).alias("_o"))
     ins = links.groupBy(F.col("dst").alias("v")).agg(F.count(F.lit(1)).alias("_i"))
     pivot_row = (outs.join(ins, "v").orderBy((F.col("_o") * F.col("_i")).desc(), F.col("v").asc())
                  .select("v").first())
     if pivot_row is None:
-        return _bitmap_reach(e).select(
-            "vertex", (F.col("members") - 1).cast("bigint").alias("reached"))
+        return None
     pivot = pivot_row[0]
-    forward = hop_distances(e, pivot).select("vertex")
+    forward = hop_distances(edges, pivot).select("vertex")
     backward = _checkpoint(hop_distances(
-        e.select(F.col("dst").alias("src"), F.col("src").alias("dst")), pivot).select("vertex"))
+        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")), pivot).select("vertex"))
     core = _checkpoint(forward.join(backward, "vertex", "left_semi"))
-    size = core.count()
-
     in_core = core.select("vertex", F.lit(True).alias("_core"))
 
-    def representative(col: str) -> DataFrame:
-        """Map ``col`` to the pivot for members of the collapsed component."""
-        return F.when(F.col(f"_{col}"), F.lit(pivot)).otherwise(F.col(col)).alias(col)
+    def representative(col: str, flag: str) -> Column:
+        return F.when(F.col(flag), F.lit(pivot)).otherwise(F.col(col))
 
-    contracted = (e.join(in_core.withColumnRenamed("vertex", "src").withColumnRenamed("_core", "_src"), "src", "left")
+    contracted = (edges.join(in_core.withColumnRenamed("vertex", "src").withColumnRenamed("_core", "_src"), "src", "left")
                   .join(in_core.withColumnRenamed("vertex", "dst").withColumnRenamed("_core", "_dst"), "dst", "left")
-                  .select(representative("src"), representative("dst"))
+                  .select(representative("src", "_src").alias("src"), representative("dst", "_dst").alias("dst"))
                   .filter(F.col("src") != F.col("dst")).distinct())
-    members = _bitmap_reach(contracted).withColumnRenamed("vertex", "_rep")
-    upstream = backward.select(F.col("vertex").alias("_rep"), F.lit(1).alias("_up"))
-    sources = (e.select(F.col("src").alias("vertex")).distinct()
-               .join(in_core, "vertex", "left")
-               .select("vertex", F.when(F.col("_core"), F.lit(pivot)).otherwise(F.col("vertex")).alias("_rep")))
+    ends = edges.select(F.col("src").alias("vertex")).unionByName(edges.select(F.col("dst").alias("vertex"))).distinct()
+    members = ends.join(in_core, "vertex", "left").select("vertex", representative("vertex", "_core").alias("representative"))
+    return Collapsed(contracted, members, backward.select(F.col("vertex").alias("representative")), core.count())
+
+
+def reach_counts(edges: DataFrame) -> DataFrame:
+    """``(vertex, reached)`` for every edge source: the number of other
+    vertices reachable along one or more directed edges.
+
+    Exact. Transfer graphs usually have one giant strongly connected
+    component, whose members all reach the same set. It is collapsed into one
+    vertex, so its members need neither their own reach bitmaps nor bit
+    positions in anyone else's; the counts are corrected with its size for
+    every vertex that reaches it. The remaining state is one bitmap per other
+    source, so the worst case (no large component) is still quadratic, as any
+    exact all-sources reachability is.
+    """
+    e = _checkpoint(edges.select("src", "dst").filter(
+        F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct())
+    collapsed = collapse_core(e)
+    if collapsed is None:
+        return _bitmap_reach(e).select(
+            "vertex", (F.col("members") - 1).cast("bigint").alias("reached"))
+    members = _bitmap_reach(collapsed.links).withColumnRenamed("vertex", "representative")
+    upstream = collapsed.upstream.withColumn("_up", F.lit(1))
+    sources = collapsed.members.join(e.select(F.col("src").alias("vertex")).distinct(), "vertex", "left_semi")
     # A representative without out-edges after the collapse reaches only itself.
     reached = (F.coalesce(F.col("members"), F.lit(1)) - 1
-               + F.lit(size - 1) * F.coalesce(F.col("_up"), F.lit(0)))
-    return (sources.join(members, "_rep", "left").join(upstream, "_rep", "left")
+               + F.lit(collapsed.size - 1) * F.coalesce(F.col("_up"), F.lit(0)))
+    return (sources.join(members, "representative", "left").join(upstream, "representative", "left")
             .select("vertex", reached.cast("bigint").alias("reached")))
 
 
+# A sketch has 2 ** 13 registers, for a standard error of 1.2 %.
+SKETCH_BITS = 13
+# Sketches of large sets hold their registers after a head of 40 bytes.
+SKETCH_HEAD = 40
+
+
+def _sketch_state(sketch: str) -> Column:
+    """A value that changes exactly if the set in the sketch grew, as far as the sketch can tell.
+
+    Small sets are counted; for large ones the registers are compared, as their estimate is rounded.
+    """
+    registers = F.substring(sketch, SKETCH_HEAD + 1, 1 << SKETCH_BITS)
+    return F.when(F.octet_length(sketch) >= 1 << SKETCH_BITS, F.xxhash64(registers)).otherwise(
+        F.hll_sketch_estimate(sketch))
+
+
+def estimated_reach(edges: DataFrame) -> DataFrame:
+    """``(vertex, reached)`` as in ``reach_counts``, estimated with one small sketch for each vertex.
+
+    Every vertex starts with a distinct-count sketch of itself and merges those
+    of its successors, until none grows. Only sketches that grew are sent on.
+    State is linear in the vertices, however many each of them reaches.
+    """
+    e = _checkpoint(edges.select("src", "dst").filter(
+        F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct())
+    collapsed = collapse_core(e)
+    if collapsed is None:
+        links, members = e, e.select(F.col("src").alias("vertex")).unionByName(
+            e.select(F.col("dst").alias("vertex"))).distinct().withColumn("representative", F.col("vertex"))
+    else:
+        links, members = _checkpoint(collapsed.links), _checkpoint(collapsed.members)
+    state = _checkpoint(members.groupBy(F.col("representative").alias("vertex")).agg(
+        F.hll_sketch_agg("vertex", SKETCH_BITS).alias("sketch")).withColumn("grew", F.lit(True)))
+    while True:
+        offers = (links.join(state.filter("grew"), links["dst"] == state["vertex"])
+                  .groupBy(F.col("src").alias("vertex")).agg(F.hll_union_agg("sketch").alias("_offer")))
+        merged = state.join(offers, "vertex", "left").select(
+            "vertex", F.col("sketch").alias("_before"),
+            F.when(F.col("_offer").isNull(), F.col("sketch")).otherwise(F.hll_union("sketch", "_offer")).alias("sketch"))
+        state = _checkpoint(merged.select("vertex", "sketch", (_sketch_state("sketch") != _sketch_state("_before")).alias("grew")))
+        if state.filter("grew").isEmpty():
+            break
+    counts = state.select(F.col("vertex").alias("representative"), (F.hll_sketch_estimate("sketch") - 1).alias("reached"))
+    sources = members.join(e.select(F.col("src").alias("vertex")).distinct(), "vertex", "left_semi")
+    return sources.join(counts, "representative").select("vertex", F.greatest("reached", F.lit(0)).cast("bigint").alias("reached"))
+
+
 def directed_triangles(edges: DataFrame) -> DataFrame:
     """``(a, b, c)``: directed 3-cycles a→b→c→a of distinct vertices, with
     ``a`` the least of the three; a cycle and its reverse are separate rows.

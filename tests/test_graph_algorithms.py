@@ -1,9 +1,11 @@
 """Graph algorithms against plain-Python versions on the stored transfers."""
 
+import random
 from collections import defaultdict, deque
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from remitflow.operators import graph_algorithms as ga
 from remitflow.plans import graphs
@@ -190,3 +192,44 @@ def test_communities_follow_dense_groups(spark):
     found = {r.vertex: r.community for r in ga.label_propagation(edges).collect()}
     assert [len({found[v] for v in group}) for group in groups] == [1, 1]
     assert found["a1"] != found["b1"]
+
+
+def close_enough(found, exact):
+    assert found.keys() == exact.keys()
+    assert all(abs(found[v] - n) <= max(2, 0.1 * n) and found[v] >= 0 for v, n in exact.items())
+
+
+def test_estimated_reach_of_customers(spark, sf001):
+    exact = {r.customer_id: r.reached for r in graphs.customer_flow_reach(spark, sf001).collect()}
+    close_enough({r.customer_id: r.reached for r in graphs.account_reach_sketch(spark, sf001).collect()}, exact)
+
+
+@pytest.mark.parametrize("back", [0, 40])
+def test_estimated_reach_of_large_sets(spark, back):
+    rng, n = random.Random(back), 12_000
+    edges = {(a, min(n, a * 2 + rng.randrange(300))) for a in range(n) for _ in range(2)}  # mostly forward, so many sets differ
+    edges |= {(rng.randrange(n), rng.randrange(n)) for _ in range(back)}
+    after = defaultdict(set)
+    for a, b in edges:
+        after[a].add(b)
+    exact = {}
+    for start in list(after):
+        seen, stack = set(), list(after[start])
+        while stack:
+            v = stack.pop()
+            if v not in seen:
+                seen.add(v)
+                stack += after.get(v, ())
+        exact[start] = len(seen - {start})
+    df = spark.createDataFrame([*edges, *list(edges)[:50], (None, 1)], "src long, dst long")
+    close_enough({r.vertex: r.reached for r in ga.estimated_reach(df).collect()}, exact)
+
+
+def test_sketch_state_depends_on_the_set_alone(spark):
+    for size in (5, 300, 20_000):
+        parts = spark.range(size).selectExpr("id", "id % 7 AS a", "hash(id) % 5 AS b")
+        states = [parts.groupBy(c).agg(F.hll_sketch_agg("id", ga.SKETCH_BITS).alias("s"))
+                  .agg(F.hll_union_agg("s").alias("s")).select(ga._sketch_state("s")).first()[0] for c in ("a", "b")]
+        more = spark.range(size + 3).agg(F.hll_sketch_agg("id", ga.SKETCH_BITS).alias("s"))
+        assert states[0] == states[1]
+        assert size > 1000 or more.select(ga._sketch_state("s")).first()[0] != states[0]
