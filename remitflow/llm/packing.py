@@ -4,8 +4,7 @@ Only the lengths of the pieces matter for the packing, and there are no more
 lengths than tokens in a sequence. So the search runs on the table of
 lengths and counts, which stays small for any corpus: the largest open
 length is completed by the undominated filling that wastes least, found by
-branch and bound with the best-fit filling as the first incumbent, and the
-same filling is used as often as the counts allow. Spark then deals the
+branch and bound with the best-fit filling as the incumbent, and the same filling is used as often as the counts allow. Spark then deals the
 pieces of each length to their places in parallel.
 """
 
@@ -66,32 +65,39 @@ def best_fit(room: int, counts: np.ndarray) -> list[int]:
     return chosen
 
 
-def completion(room: int, counts: np.ndarray, max_steps: int = 2_000) -> list[int]:
+def completion(room: int, counts: np.ndarray) -> list[int]:
     """The filling of ``room`` that wastes least, in falling lengths.
 
-    Branch and bound over fillings in falling order, from the best-fit one as
-    incumbent. A branch ends where even all shorter pieces together could not
-    beat the incumbent. Fillings that leave room for another piece are
-    dominated and never considered. Among fillings that waste as little, the
-    one with the largest pieces is found first and kept, since small pieces
-    are easier to place later. After ``max_steps`` the incumbent stands.
+    The best-fit filling is the incumbent. If it wastes anything, the sums that
+    shorter pieces can reach bound the waste of every branch exactly: branches
+    are tried from the most pieces of the largest length on, and only one that
+    still leads to the least waste is entered. So no branch is entered in vain,
+    and the work is bounded by the lengths, not by a limit on steps. The result
+    leaves no room for another piece, so nothing dominates it; among fillings
+    that waste as little, it has the largest pieces, since small ones are easier
+    to place later.
     """
     best = best_fit(room, counts)
     waste = room - sum(best)
-    below = np.cumsum(np.arange(len(counts)) * counts)  # tokens in pieces up to each length
-    stack: list[tuple[int, int, list[int]]] = [(room, room, [])]
-    for _ in range(max_steps):
-        if not stack or not waste:
-            break
-        left, largest, chosen = stack.pop()
-        if left < waste:
-            best, waste = chosen, left
-        top = min(left, largest)
-        options = np.nonzero(counts[:top + 1])[0]
-        for length in options.tolist():  # the largest comes last and is tried first
-            if counts[length] > chosen.count(length) and left - below[length] < waste:
-                stack.append((left - length, length, [*chosen, length]))
-    return best
+    if not waste:
+        return best
+    lengths = np.nonzero(counts[:room + 1])[0].tolist()
+    sums, inside = [1], (1 << room + 1) - 1  # bit s is set if some pieces so far add up to s
+    for length in lengths:
+        reached = sums[-1]
+        for _ in range(min(int(counts[length]), room // length)):
+            reached |= reached << length & inside
+        sums.append(reached)
+    left = sums[-1].bit_length() - 1
+    if room - left == waste:
+        return best
+    chosen: list[int] = []
+    for length, shorter in zip(reversed(lengths), reversed(sums[:-1]), strict=True):
+        most = min(int(counts[length]), left // length)
+        uses = next(k for k in range(most, -1, -1) if shorter >> left - k * length & 1)
+        chosen += [length] * uses
+        left -= uses * length
+    return chosen
 
 
 def plan(counts: np.ndarray) -> list[tuple[int, list[int]]]:
