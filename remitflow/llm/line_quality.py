@@ -63,20 +63,23 @@ def text_measures(text: Column) -> dict[str, Column]:
     }
 
 
-def frequent_lines(lines: DataFrame, max_documents: int) -> DataFrame:
-    """``(source, line)`` of lines that over ``max_documents`` different texts of a source hold."""
+def frequent_lines(lines: DataFrame, texts: DataFrame, max_share: float, least: int) -> DataFrame:
+    """``(source, line)`` of lines that ``least`` or more different texts of a source hold, and over ``max_share`` of them."""
+    n_texts = texts.distinct().groupBy("source").agg(F.count(F.lit(1)).alias("texts"))
     return (lines.select("source", "line", "text_hash").distinct()
             .groupBy("source", "line").agg(F.count(F.lit(1)).alias("documents"))
-            .filter(F.col("documents") > max_documents).select("source", "line"))
+            .filter(F.col("documents") >= least).join(n_texts, "source")
+            .filter(F.col("documents") > max_share * F.col("texts")).select("source", "line"))
 
 
-def judge_quality(docs: DataFrame, max_documents: int = 100, min_share: float = 0.3) -> DataFrame:
+def judge_quality(docs: DataFrame, max_share: float = 0.05, least: int = 10, min_share: float = 0.3) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, sizes, ``base_failed``, ``kept`` and ``removed_chars``.
 
     ``base_failed`` rejects texts of fewer than 50 words and texts with over
     half their words in repeated three-word windows. Lines are compared in
-    lower case without outer blanks. Those that more than ``max_documents``
-    different texts of the same source hold are removed; a document that
+    lower case without outer blanks. Those that over ``max_share`` of the
+    different texts of a source hold, and ``least`` of them or more, are
+    removed, so the rule acts alike on tables of any size. A document that
     keeps less than ``min_share`` of its characters is rejected. Exact
     copies count as one text, so copying a document does not turn its lines
     into boilerplate. A NULL source is a source of its own.
@@ -91,7 +94,7 @@ def judge_quality(docs: DataFrame, max_documents: int = 100, min_share: float =
             lambda x: x["chars"] > 0)).alias("x")
     ).select("doc_id", "source", "text_hash", "x.line", "x.chars", "x.place")
     # Written out, so that Spark can split the join where one line is very common.
-    common = checkpointed(frequent_lines(lines, max_documents))
+    common = checkpointed(frequent_lines(lines, sized.select("source", "text_hash"), max_share, least))
     removed = (lines.join(common, ["source", "line"]).distinct()  # repeated rows count once
                .groupBy("doc_id", "source", "text_hash")
                .agg(F.sum("chars").alias("removed")).withColumnRenamed("source", "removed_source"))

@@ -76,6 +76,22 @@ def test_documents_of_common_lines_are_rejected(spark, no_docs):
     menu = " ".join(f"menu{k}" for k in range(60))
     rows = [(i, f"{menu}\n{own(i)}", "a") for i in range(12)] + [(50, f"{menu}\nshort", "a"), (51, f"{menu}\nshort", "b")]
     rows += [(60 + i, own(99), "a") for i in range(20)]  # copies of one text are no boilerplate
-    found = line_quality.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, source string"), 10)
+    found = line_quality.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, source string"))
     assert [r.doc_id for r in found.filter("not kept").collect()] == [50]
     assert line_quality.judge_quality(no_docs).count() == 0
+
+
+def test_boilerplate_is_the_same_in_larger_tables(spark):
+    """Removed characters against a count of all lines, at two sizes with the same shares."""
+    for size in 200, 2000:
+        rng, rows = random.Random(3), []
+        for i in range(size):
+            shared = [f"notice of {share}" for share in (2, 8, 50) if rng.random() < share / 100]
+            rows.append((i, "\n".join([*shared, f"own line {i}"]), "a" if i % 4 else None))
+        docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+        texts = {source: [t.split("\n") for _, t, s in rows if s == source] for source in ("a", None)}
+        often = {s: {line for line, n in Counter(x for t in held for x in t).items() if n >= 10 and n > 0.05 * len(held)}
+                 for s, held in texts.items()}
+        expected = {i: sum(len(line) for line in t.split("\n") if line in often[s]) for i, t, s in rows}
+        assert {r.doc_id: r.removed_chars for r in line_quality.judge_quality(docs).collect()} == expected
+        assert "notice of 2" not in often["a"] and "notice of 50" in often["a"]
