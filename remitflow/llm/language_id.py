@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from remitflow.llm.documents import held_out, word_groups
 
 UNKNOWN = "und"
-LETTERS = re.compile(r"[^\W\d_]+")
+LETTERS = re.compile(r"[^\W\d_]+")  # also matches numbers such as ½, which alone are no word
 # Runs of letters are cut after this many bytes, which keeps probabilities
 # above the smallest double. Natural words are shorter.
 LONGEST_RUN = 40
@@ -40,6 +40,8 @@ def letter_runs(word: bytes) -> list[bytes]:
     """The runs of letters in a word as UTF-8, each with a blank before it as its start."""
     runs = []
     for run in LETTERS.findall(word.decode(errors="ignore").lower()):
+        if not any(map(str.isalpha, run)):
+            continue
         data = b" " + run.encode()
         runs += [data[i:i + LONGEST_RUN] for i in range(0, len(data), LONGEST_RUN)]
     return runs

@@ -37,6 +37,7 @@ def test_languages_of_odd_rows(odd_docs, no_docs, vocabulary):
     found = {r.doc_id: r for r in language_id.identify(odd_docs, vocabulary).collect()}
     assert all(found[i].lang_pred == ("de" if i % 3 == 0 else "en") and found[i].score > 0.9 for i in range(40))
     assert {found[i].lang_pred for i in (101, 102, 103, 104)} == {"und"}
+    assert language_id.letter_runs("½ 12 Ⅷ m²".encode()) == [" m²".encode()]  # numbers are no letters
     assert language_id.identify(no_docs, vocabulary).count() == 0
     unlabelled = odd_docs.withColumn("lang", F.lit(None).cast("string"))
     assert {r.lang_pred for r in language_id.identify(unlabelled, vocabulary).collect()} == {"und"}
