@@ -12,7 +12,7 @@ from __future__ import annotations
 import base64
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import repeat
 
 import numpy as np
@@ -24,9 +24,11 @@ from remitflow.llm.documents import held_out, word_groups
 
 UNKNOWN = "und"
 LETTERS = re.compile(r"[^\W\d_]+")  # also matches numbers such as ½, which alone are no word
-# Runs of letters are cut after this many bytes, which keeps probabilities
-# above the smallest double. Natural words are shorter.
-LONGEST_RUN = 40
+# Sums over segmentations are rescaled after this many bytes, which keeps them
+# above the smallest double however long a run of letters is.
+RESCALED_BYTES = 16
+# Words are scored together while their padded texts hold at most this many bytes.
+BATCH_BYTES = 400_000
 HASH_BASE = 0x9E3779B97F4A7C15
 
 
@@ -36,15 +38,19 @@ def read_pieces(path: str) -> list[bytes]:
         return [base64.b64decode(line.split()[0]) for line in lines if line.strip()]
 
 
-def letter_runs(word: bytes) -> list[bytes]:
-    """The runs of letters in a word as UTF-8, each with a blank before it as its start."""
-    runs = []
-    for run in LETTERS.findall(word.decode(errors="ignore").lower()):
-        if not any(map(str.isalpha, run)):
-            continue
-        data = b" " + run.encode()
-        runs += [data[i:i + LONGEST_RUN] for i in range(0, len(data), LONGEST_RUN)]
-    return runs
+def letter_runs(word: bytes) -> list[str]:
+    """The runs of letters in a word, each with a blank before it as its start."""
+    return [f" {run}" for run in LETTERS.findall(word.decode(errors="ignore").lower()) if any(map(str.isalpha, run))]
+
+
+def batches_by_length(words: list[bytes]) -> Iterator[np.ndarray]:
+    """Places of all ``words``, those of like length together, in batches of bounded size."""
+    order = np.array(sorted(range(len(words)), key=lambda i: len(words[i]), reverse=True), np.int64)
+    start = 0
+    while start < len(order):
+        size = max(1, BATCH_BYTES // max(1, len(words[order[start]])))
+        yield order[start:start + size]
+        start += size
 
 
 class Lattice:
@@ -57,6 +63,7 @@ class Lattice:
 
     def __init__(self, pieces: list[bytes]):
         self.size = len(pieces)
+        self.longest = max(map(len, pieces), default=1)
         codes: dict[int, int] = {}
         for number, piece in enumerate(pieces):
             code = 0
@@ -67,14 +74,13 @@ class Lattice:
         self.codes = np.array(sorted(codes), np.uint64)
         self.piece = np.array([codes[c] for c in self.codes.tolist()])
 
-    def arcs(self, words: list[bytes]) -> list[list[tuple[int, np.ndarray, np.ndarray]]]:
+    def arcs(self, words: list[bytes]) -> Iterator[list[tuple[int, np.ndarray, np.ndarray]]]:
         """For each start: ``(end, words, pieces)`` of the pieces that lie there."""
         width = max(map(len, words), default=0)
         text = np.frombuffer(b"".join(w.ljust(width, b"\0") for w in words), np.uint8).reshape(len(words), width)
         length = np.array([len(w) for w in words])
-        found = []
         for start in range(width):
-            found.append([])
+            found = []
             rows = np.nonzero(length > start)[0]
             code = np.zeros(len(rows), np.uint64)
             for end in range(start + 1, width + 1):
@@ -83,37 +89,65 @@ class Lattice:
                 go_on = self.codes[at] == code
                 rows, code, pieces = rows[go_on], code[go_on], self.piece[at[go_on]]
                 whole = pieces < self.size
-                found[-1].append((end, rows[whole], pieces[whole]))
+                found.append((end, rows[whole], pieces[whole]))
                 inside = length[rows] > end
                 rows, code = rows[inside], code[inside]
                 if not len(rows):
                     break
-        return found
+            yield found
 
-    def forward(self, words: list[bytes], arcs: list, probability: np.ndarray) -> np.ndarray:
-        """Probability of each beginning of each word, in each column of ``probability``."""
-        ahead = np.zeros((max(map(len, words), default=0) + 1, len(words), probability.shape[1]))
+    def forward(self, words: list[bytes], arcs: Iterable, probability: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Probability of each beginning of each word, in each column of ``probability``.
+
+        Returns ``(ahead, scale)``. The log probability of the first ``i`` bytes
+        is ``log(ahead[i]) + scale[i // RESCALED_BYTES]``.
+        """
+        width = max(map(len, words), default=0)
+        ahead = np.zeros((width + 1, len(words), probability.shape[1]))
+        scale = np.zeros((width // RESCALED_BYTES + 1, *ahead.shape[1:]))
         ahead[0] = 1
         for start, ends in enumerate(arcs):
             for end, rows, pieces in ends:
                 ahead[end][rows] += ahead[start][rows] * probability[pieces]
-        return ahead
+            block, rest = divmod(start + 1, RESCALED_BYTES)
+            if rest == 0:
+                pending = ahead[start + 1:start + 1 + self.longest]
+                top = pending.max(axis=0)
+                top[top == 0] = 1
+                pending /= top
+                scale[block] = scale[block - 1] + np.log(top)
+        return ahead, scale
+
+    def log_probability(self, words: list[bytes], probability: np.ndarray) -> np.ndarray:
+        """Log probability of each word over all its segmentations, in each column of ``probability``."""
+        out = np.zeros((len(words), probability.shape[1]))
+        for places in batches_by_length(words):
+            some = [words[i] for i in places]
+            ahead, scale = self.forward(some, self.arcs(some), probability)
+            length, row = np.array([len(w) for w in some]), np.arange(len(some))
+            out[places] = np.log(np.maximum(ahead[length, row], 1e-300)) + scale[length // RESCALED_BYTES, row]
+        return out
 
     def expected_counts(self, words: list[bytes], n: np.ndarray, probability: np.ndarray) -> np.ndarray:
-        """How often each piece is used in ``n`` copies of each word, over all segmentations."""
-        arcs = self.arcs(words)
-        p = probability[:, None]
-        ahead = self.forward(words, arcs, p)[:, :, 0]
-        length = np.array([len(w) for w in words])
-        total = np.maximum(ahead[length, np.arange(len(words))], 1e-300)
-        behind = np.zeros_like(ahead)
-        behind[length, np.arange(len(words))] = n / total
+        """How often each piece is used in ``n`` copies of each word, over all segmentations.
+
+        Goes back from the end of each word. ``cuts`` is how often a piece ends
+        at a place; it is shared among the pieces there by their part in the
+        probability of the beginning up to that place.
+        """
         counts = np.zeros(self.size)
-        for start in range(len(arcs) - 1, -1, -1):
-            for end, rows, pieces in arcs[start]:
-                flow = probability[pieces] * behind[end][rows]
-                behind[start][rows] += flow
-                counts += np.bincount(pieces, flow * ahead[start][rows], self.size)
+        for places in batches_by_length(words):
+            some = [words[i] for i in places]
+            arcs = list(self.arcs(some))
+            ahead, scale = self.forward(some, arcs, probability[:, None])
+            log_ahead = np.log(np.maximum(ahead, 1e-300))[:, :, 0] + scale[np.arange(len(ahead)) // RESCALED_BYTES, :, 0]
+            cuts = np.zeros_like(log_ahead)
+            cuts[[len(w) for w in some], np.arange(len(some))] = n[places]
+            for start in range(len(arcs) - 1, -1, -1):
+                for end, rows, pieces in arcs[start]:
+                    used = cuts[end][rows] * probability[pieces] * np.exp(log_ahead[start][rows] - log_ahead[end][rows])
+                    cuts[start][rows] += used
+                    counts += np.bincount(pieces, used, self.size)
         return counts
 
 
@@ -137,13 +171,12 @@ class PieceModel:
         runs, owner = [], []
         for i, word in enumerate(words):
             for run in letter_runs(word):
-                runs.append(run)
+                runs.append(run.encode())
                 owner.append(i)
         out = np.zeros((len(words), len(self.languages) + 1))
         if runs:
-            ahead = self.lattice.forward(runs, self.lattice.arcs(runs), self.probability)
-            p = ahead[[len(r) for r in runs], np.arange(len(runs))]
-            np.add.at(out, owner, np.hstack([np.log(np.maximum(p, 1e-300)), np.ones((len(runs), 1))]))
+            found = self.lattice.log_probability(runs, self.probability)
+            np.add.at(out, owner, np.hstack([found, np.ones((len(runs), 1))]))
         return out
 
     def places(self, words: list[bytes]) -> np.ndarray:
@@ -151,10 +184,9 @@ class PieceModel:
         return np.fromiter(map(self.rows.get, words, repeat(-1)), np.int64, len(words))
 
     def learn(self, words: set[bytes]) -> None:
-        """Score new words, those of like length together."""
-        new = sorted(words, key=len)
-        parts = [self.log_probability(new[i:i + 8192]) for i in range(0, len(new), 8192)]
-        self.scores = np.concatenate([self.scores, *parts])
+        """Score new words."""
+        new = sorted(words)
+        self.scores = np.concatenate([self.scores, self.log_probability(new)])
         self.rows.update(zip(new, range(len(self.rows), len(self.scores)), strict=True))
 
     def predict(self, texts: list[bytes | None]) -> pd.DataFrame:
@@ -180,7 +212,7 @@ class PieceModel:
                              "score": np.where(known, share, 0.0)})
 
 
-def _expected_counts(probability, lattice):
+def _expected_counts(probability, lattice, longest_run):
     """Partial expected piece counts of ``(lang, word, n)`` rows, for one step of the fit."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         size = lattice.value.size
@@ -189,14 +221,13 @@ def _expected_counts(probability, lattice):
                 runs, n = [], []
                 for word, count in zip(rows["word"], rows["n"], strict=True):
                     for run in letter_runs(word):
-                        runs.append(run)
-                        n.append(count)
-                for i in range(0, len(runs), 4096):
-                    counts = lattice.value.expected_counts(
-                        runs[i:i + 4096], np.array(n[i:i + 4096], float),
-                        probability.value.get(lang, np.full(size, 1.0 / size)))
-                    used = np.nonzero(counts)[0]
-                    yield pd.DataFrame({"lang": lang, "piece": used, "n": counts[used]})
+                        parts = [run[i:i + longest_run].encode() for i in range(0, len(run), longest_run)]
+                        runs += parts
+                        n += [count] * len(parts)
+                counts = lattice.value.expected_counts(
+                    runs, np.array(n, float), probability.value.get(lang, np.full(size, 1.0 / size)))
+                used = np.nonzero(counts)[0]
+                yield pd.DataFrame({"lang": lang, "piece": used, "n": counts[used]})
     return run
 
 
@@ -209,14 +240,16 @@ def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def fit(docs: DataFrame, vocabulary: str, documents_per_language: int = 300, rounds: int = 3,
-        smoothing: float = 0.01) -> PieceModel:
+        smoothing: float = 0.01, longest_run: int = 300) -> PieceModel:
     """Fit piece probabilities per language.
 
     Learns only from ``text`` and ``lang`` of documents that are not held out.
     The model is fitted on at most ``documents_per_language`` documents of
     each language, those with the smallest hashes of their ids, so the sample
-    is the same however the table is split. Without any usable document the
-    model knows no language and answers ``und``.
+    is the same however the table is split. Only for the fit, runs of more than
+    ``longest_run`` letters are learned from in parts; predictions take them
+    whole. Without any usable document the model knows no language and answers
+    ``und``.
     """
     context = docs.sparkSession.sparkContext
     pieces = read_pieces(vocabulary)
@@ -232,7 +265,7 @@ def fit(docs: DataFrame, vocabulary: str, documents_per_language: int = 300, rou
              .groupBy("lang", "word").agg(F.sum("n").alias("n")).cache())
     shared_lattice, probability = context.broadcast(lattice), {}
     for _ in range(rounds):
-        counted = (words.mapInPandas(_expected_counts(context.broadcast(probability), shared_lattice),
+        counted = (words.mapInPandas(_expected_counts(context.broadcast(probability), shared_lattice, longest_run),
                                      "lang string, piece long, n double")
                    .groupBy("lang", "piece").agg(F.sum("n").alias("n")).toPandas())
         probability = {}

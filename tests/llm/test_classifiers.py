@@ -1,6 +1,8 @@
 import functools
+import math
 import os
 import random
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -33,11 +35,39 @@ def test_word_probability_sums_all_segmentations():
     assert counts @ [len(x) for x in pieces] == pytest.approx(9)  # three copies of three bytes
 
 
+def test_long_runs_of_letters_are_scored_whole():
+    rng = random.Random(6)
+    pieces = [b" ", b"a", b"b", b"ab", b" a", b"bab", b"a" * 20]
+    p = np.array([1, 2, 1.5, 3, 0.5, 1.2, 0.8]) * 1e-7
+    lattice = language_id.Lattice(pieces)
+    words = [b" " + bytes(rng.choice(b"aab") for _ in range(n)) for n in (15, 16, 31, 2000)] + [b" " + b"a" * 900]
+
+    def slow(word):
+        """Exact probabilities of all beginnings, as fractions."""
+        ahead = [Fraction(1)]
+        for i in range(1, len(word) + 1):
+            ahead.append(sum((ahead[i - len(x)] * Fraction(q) for x, q in zip(pieces, p, strict=True)
+                              if word.endswith(x, 0, i)), Fraction(0)))
+        return ahead
+
+    def log(x):
+        return math.log(x.numerator) - math.log(x.denominator)
+
+    found = lattice.log_probability(words, p[:, None])[:, 0]
+    assert found == pytest.approx([log(slow(word)[-1]) for word in words])
+    counts = lattice.expected_counts(words, np.ones(len(words)), p)
+    assert counts @ [len(x) for x in pieces] == pytest.approx(sum(map(len, words)))
+    # How often one piece is used is the slope of the log probability in its own log probability.
+    step = np.where(np.arange(len(pieces)) == 3, 1e-4, 0)
+    above, below = (lattice.log_probability(words, (p * np.exp(x))[:, None]).sum() for x in (step, -step))
+    assert counts[3] == pytest.approx((above - below) / 2e-4, rel=1e-4)
+
+
 def test_languages_of_odd_rows(odd_docs, no_docs, vocabulary):
     found = {r.doc_id: r for r in language_id.identify(odd_docs, vocabulary).collect()}
     assert all(found[i].lang_pred == ("de" if i % 3 == 0 else "en") and found[i].score > 0.9 for i in range(40))
     assert {found[i].lang_pred for i in (101, 102, 103, 104)} == {"und"}
-    assert language_id.letter_runs("½ 12 Ⅷ m²".encode()) == [" m²".encode()]  # numbers are no letters
+    assert language_id.letter_runs("½ 12 Ⅷ m²".encode()) == [" m²"]  # numbers are no letters
     assert language_id.identify(no_docs, vocabulary).count() == 0
     unlabelled = odd_docs.withColumn("lang", F.lit(None).cast("string"))
     assert {r.lang_pred for r in language_id.identify(unlabelled, vocabulary).collect()} == {"und"}
