@@ -13,12 +13,14 @@ key and AQE splits the partitions of hot accounts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitflow.functions.money import amount6
+from remitflow.functions.paths import path_id
 from remitflow.operators.dimensions import Dimension
 from remitflow.operators.messages import parsed_deliveries
+from remitflow.schemas import PATH_VALUE_COLUMNS
 from remitflow.sources.tables import broker_delivery_id
 
 ENRICHED_COLUMNS = [
@@ -87,6 +89,27 @@ def set_aside_rows(matched: DataFrame) -> DataFrame:
         "delivery_id", "id", "nameOrig", "nameDest", "reason", "amount", first.alias("first_reason"))
 
 
+def refreshed_paths(paths: DataFrame, accounts: Dimension, customers: Dimension) -> DataFrame:
+    """Distinct ``paths`` with the cards, owners and names that the dimensions now give for their accounts.
+
+    An end whose account or owner the dimensions lack keeps all its values.
+    Paths that become equal become one.
+    """
+    df = paths.select(F.struct(*PATH_VALUE_COLUMNS).alias("_stored"))
+    for end in ("orig", "dest"):
+        df = df.join(_accounts(accounts, end), F.col(f"_stored.{end}_account") == F.col(f"_{end}_account"), "left")
+        df = df.join(_owners(customers, end), F.col(f"{end}_customer_id") == F.col(f"_{end}_owner"), "left")
+
+    def current(column: str) -> Column:
+        stored = F.col(f"_stored.{column}")
+        if column in ("amount", "orig_account", "dest_account"):
+            return stored
+        return F.when(F.col(f"_{column[:4]}_owner").isNull(), stored).otherwise(F.col(column)).alias(column)
+
+    values = df.select(*map(current, PATH_VALUE_COLUMNS)).distinct()
+    return values.select(path_id().alias("path_id"), *PATH_VALUE_COLUMNS)
+
+
 def delivery_outcomes(messages: DataFrame, accounts: Dimension, customers: Dimension) -> DataFrame:
     """``(delivery_id, outcome, reason)`` for every delivery.
 

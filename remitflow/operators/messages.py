@@ -10,11 +10,14 @@ Three steps, all built-in expressions:
 * ``parse_transactions`` binds the JSON body to the twelve fields with the
   coercions of the transfer format (numeric strings accepted, integers
   truncated, missing numbers 0) and gives every rejected body a reason:
-  ``malformed_json``, ``unknown_field`` or ``bad_value``.
+  ``malformed_json``, ``unknown_field`` or ``bad_value``. It also reads a
+  newer format that is less strict about keys and has 64-bit integers.
 """
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,6 +41,7 @@ _JSON_OPTIONS = {
     "columnNameOfCorruptRecord": _CORRUPT,
 }
 _INT_LOW, _INT_HIGH = -2147483649.0, 2147483648.0
+_LOWER_CASE = (string.ascii_uppercase, string.ascii_lowercase)
 
 
 def message_id() -> Column:
@@ -83,24 +87,50 @@ def _blank(text: Column) -> Column:
     return text.isNull() | text.rlike(r"^\s*$")
 
 
-def parse_transactions(decoded: DataFrame) -> DataFrame:
+def _newer_format_values(entries: Column) -> Column:
+    """The texts of the twelve fields from the ``entries`` of a body, in its order.
+
+    Keys match in any ASCII case. Where several stand for one field, the last counts.
+    """
+    def last(name: str) -> Column:
+        same = F.filter(entries, lambda e: F.translate(e["key"], *_LOWER_CASE) == name.lower())
+        return F.try_element_at(same, F.lit(-1))["value"].alias(name)
+
+    fields = [last(name) for name in TRANSACTION_FIELDS]
+    return F.when(entries.isNotNull(), F.struct(*fields, F.lit(None).cast("string").alias(_CORRUPT)))
+
+
+def parse_transactions(decoded: DataFrame, newer_format: bool = False) -> DataFrame:
     """Bind each ``body`` to the twelve typed fields and a reject ``reason``.
 
     Adds the twelve fields with their table types (``step`` as text, other
     integers BIGINT) and ``reason`` (NULL when the body is accepted). The
     typed fields are meaningful only where ``reason`` is NULL.
+
+    In the ``newer_format`` keys match in any ASCII case, other keys are
+    ignored and integers have 64 bits.
     """
-    raw = F.from_json(F.col("body"), _RAW_SCHEMA, _JSON_OPTIONS)
-    staged = _computed_once(decoded, _raw=raw, _keys=F.json_object_keys("body"))
+    if newer_format:
+        entries = F.map_entries(F.from_json("body", "map<string,string>", {"allowSingleQuotes": "false"}))
+        listed = _computed_once(decoded, _entries=entries, _keys=F.json_object_keys("body"))
+        staged = _computed_once(listed, _raw=_newer_format_values(F.col("_entries")))
+    else:
+        raw = F.from_json(F.col("body"), _RAW_SCHEMA, _JSON_OPTIONS)
+        staged = _computed_once(decoded, _raw=raw, _keys=F.json_object_keys("body"))
     malformed = (F.col("body").isNull() | F.col("_raw").isNull()
                  | F.col(f"_raw.{_CORRUPT}").isNotNull() | F.col("_keys").isNull())
-    unknown = F.exists("_keys", lambda k: ~k.isin(*TRANSACTION_FIELDS))
+    unknown = F.lit(False) if newer_format else F.exists("_keys", lambda k: ~k.isin(*TRANSACTION_FIELDS))
 
     bad_checks, typed = [], {}
     for name in INTEGER_FIELDS + DOUBLE_FIELDS:
         text = F.col(f"_raw.{name}")
         number = F.when(text.rlike(NUMBER), text.try_cast("double"))
-        if name in INTEGER_FIELDS:
+        if name in INTEGER_FIELDS and newer_format:
+            # Not by way of a double, which holds 53 bits.
+            whole = F.when(text.rlike(NUMBER), text.try_cast("decimal(38,18)").try_cast("bigint"))
+            ok = whole.isNotNull()
+            value = F.when(_blank(text), F.lit(0)).otherwise(whole)
+        elif name in INTEGER_FIELDS:
             ok = (number > F.lit(_INT_LOW)) & (number < F.lit(_INT_HIGH))
             value = F.when(_blank(text), F.lit(0)).otherwise(number.try_cast("bigint"))
         else:

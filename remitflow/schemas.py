@@ -88,6 +88,12 @@ RECOVERED_SCHEMA = T.StructType([
     T.StructField("path_id", T.StringType()),
 ])
 
+# Transfers from messages that were rejected at first.
+REDRIVEN_SCHEMA = T.StructType(
+    [T.StructField("delivery_id", T.LongType()), T.StructField("first_reason", T.StringType())]
+    + TRANSACTION_TABLE_SCHEMA.fields
+)
+
 # Accepted transfers with their delivery, as the service can land them for
 # downstream streaming queries.
 ACCEPTED_SCHEMA = T.StructType(
