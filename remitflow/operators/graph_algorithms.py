@@ -150,31 +150,32 @@ def hop_distances(edges: DataFrame, start: str) -> DataFrame:
             return visited
 
 
-def label_propagation(edges: DataFrame, max_moves: int = 5) -> DataFrame:
+def label_propagation(edges: DataFrame) -> DataFrame:
     """``(vertex, community)`` by label propagation on the undirected graph.
 
     A vertex takes the label with the most votes of its neighbours: its own if
     that is among them, else the least. A neighbour's vote is divided by its
     number of neighbours, or one hub would pull all vertices into a single
-    community. Neighbours could swap labels for ever, so a vertex settles
-    after ``max_moves`` changes; the loop runs until no vertex moves.
+    community. In each round another half of the vertices, by a hash, may move,
+    as neighbours that move together could swap labels for ever. The loop runs
+    until no vertex of either half wants another label.
     """
     und = undirected_edges(edges)
     degree = und.groupBy("src").agg((F.lit(10 ** 9) / F.count(F.lit(1))).cast("long").alias("_weight"))
     und = _checkpoint(und.join(degree, "src"))
     labels = _checkpoint(und.select(F.col("src").alias("vertex")).distinct()
-                         .select("vertex", F.col("vertex").alias("label"), F.lit(0).alias("_moves")))
-    while True:
+                         .select("vertex", F.col("vertex").alias("label")))
+    for turn in count():
         votes = (und.join(labels, und["src"] == labels["vertex"])
                  .groupBy(F.col("dst").alias("vertex"), F.col("label").alias("vote")).agg(F.sum("_weight").alias("_n")))
         rank = F.struct((-F.col("_n")).alias("n"), (F.col("vote") != F.col("label")).alias("other"), "vote")
-        wanted = votes.join(labels, "vertex").groupBy("vertex", "label", "_moves").agg(F.min(rank)["vote"].alias("_wanted"))
-        moving = (F.col("_wanted") != F.col("label")) & (F.col("_moves") < max_moves)
+        wanted = votes.join(labels, "vertex").groupBy("vertex", "label").agg(F.min(rank)["vote"].alias("_wanted"))
+        may_move = F.pmod(F.xxhash64("vertex", F.lit(turn)), F.lit(2)) == 0
         step = _checkpoint(wanted.select(
-            "vertex", F.when(moving, F.col("_wanted")).otherwise(F.col("label")).alias("label"),
-            (F.col("_moves") + moving.cast("int")).alias("_moves"), moving.alias("_moving")))
-        labels = step.drop("_moving")
-        if step.filter("_moving").isEmpty():
+            "vertex", F.when(may_move, F.col("_wanted")).otherwise(F.col("label")).alias("label"),
+            (F.col("_wanted") != F.col("label")).alias("_unsettled")))
+        labels = step.drop("_unsettled")
+        if step.filter("_unsettled").isEmpty():
             return labels.select("vertex", F.col("label").alias("community"))
 
 

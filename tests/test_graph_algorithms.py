@@ -194,6 +194,25 @@ def test_communities_follow_dense_groups(spark):
     assert found["a1"] != found["b1"]
 
 
+def test_no_vertex_wants_another_community(spark):
+    rng = random.Random(4)
+    pairs = {(f"v{rng.randrange(60):02d}", f"v{rng.randrange(60):02d}") for _ in range(110)}
+    pairs |= {("x0", "x1")} | {(f"left{i}", f"right{k}") for i in range(3) for k in range(3)}  # sides that could swap
+    near = {}
+    for a, b in pairs:
+        if a != b:
+            near.setdefault(a, set()).add(b)
+            near.setdefault(b, set()).add(a)
+    found = {r.vertex: r.community for r in ga.label_propagation(
+        spark.createDataFrame(sorted(pairs), "src string, dst string")).collect()}
+    assert found.keys() == near.keys()
+    for vertex, neighbours in near.items():
+        votes = {}
+        for other in neighbours:
+            votes[found[other]] = votes.get(found[other], 0) + 10 ** 9 // len(near[other])
+        assert votes.get(found[vertex], 0) == max(votes.values())
+
+
 def close_enough(found, exact):
     assert found.keys() == exact.keys()
     assert all(abs(found[v] - n) <= max(2, 0.1 * n) and found[v] >= 0 for v, n in exact.items())
