@@ -252,3 +252,11 @@ def test_sketch_state_depends_on_the_set_alone(spark):
         more = spark.range(size + 3).agg(F.hll_sketch_agg("id", ga.SKETCH_BITS).alias("s"))
         assert states[0] == states[1]
         assert size > 1000 or more.select(ga._sketch_state("s")).first()[0] != states[0]
+
+
+def test_size_estimates_stay_small_in_long_loops(spark):
+    # Joins multiply the estimates of their sides, so the state of a loop must not inherit them.
+    rng = random.Random(1)
+    edges = spark.createDataFrame([(f"v{rng.randrange(40)}", f"v{rng.randrange(40)}") for _ in range(60)], "src string, dst string")
+    for result in (ga.label_propagation(edges), ga.pagerank(edges), ga.connected_components(edges)):
+        assert result._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1 << 30
