@@ -260,3 +260,15 @@ def test_size_estimates_stay_small_in_long_loops(spark):
     edges = spark.createDataFrame([(f"v{rng.randrange(40)}", f"v{rng.randrange(40)}") for _ in range(60)], "src string, dst string")
     for result in (ga.label_propagation(edges), ga.pagerank(edges), ga.connected_components(edges)):
         assert result._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1 << 30
+
+
+def test_every_cycle_is_collapsed(spark):
+    # Three separate rings with a way in each, two of them joined in one direction.
+    rings = [[f"{g}{i}" for i in range(5)] for g in "abc"]
+    edges = [pair for ring in rings for pair in [*zip(ring, ring[1:] + ring[:1]), (f"in-{ring[0]}", ring[0])]]
+    df = spark.createDataFrame([*edges, ("a1", "b2")], "src string, dst string")
+    graph = ga.collapse_cycles(df)
+    assert sorted(r["size"] for r in graph.sizes.collect()) == [1, 1, 1, 5, 5, 5]
+    assert graph.links.count() == 4
+    exact = {v: {"a": 9, "b": 4, "c": 4}[v[0]] for ring in rings for v in ring} | {"in-a0": 10, "in-b0": 5, "in-c0": 5}
+    assert {r.vertex: r.reached for r in ga.reach_counts(df).collect()} == exact
