@@ -123,7 +123,8 @@ def write_paths(paths: DataFrame, connect: Callable[[], object], batch_size: int
 
 
 def deliver_paths(paths: DataFrame, connect: Callable[[], object], ledger: str, batch_size: int = 500,
-                  max_failures: int = 3, statement: str = UNWIND_PATH_MERGE) -> DataFrame:
+                  max_failures: int = 3, statement: str = UNWIND_PATH_MERGE,
+                  writers: int | None = None) -> DataFrame:
     """Send those of ``paths (path_id, ...)`` that the database isn't known to hold, until it holds all.
 
     The table at ``ledger`` records every transaction that was answered: a row
@@ -132,10 +133,15 @@ def deliver_paths(paths: DataFrame, connect: Callable[[], object], ledger: str,
     some of them after all; a merge of a whole path that exists changes nothing.
     An attempt is recorded as a whole or, if the job stops, not at all.
 
+    Paths are dealt to ``writers`` tasks by their ids, in every attempt alike, so
+    one path is always sent by the task of one number (``spark.sql.shuffle.partitions``
+    tasks if not given).
+
     Fails after ``max_failures`` attempts in a row that stored nothing; the next
     call goes on where this one stopped. Returns the ledger.
     """
     spark, failures = paths.sparkSession, 0
+    writers = writers or int(spark.conf.get("spark.sql.shuffle.partitions"))
     tables.create_if_missing(spark, ledger, LEDGER_SCHEMA)
 
     def send(attempt: int):
@@ -152,7 +158,7 @@ def deliver_paths(paths: DataFrame, connect: Callable[[], object], ledger: str,
         if failures == max_failures:
             raise ConnectionError(f"the graph database stored nothing in {failures} attempts")
         attempt = tables.last_batch(spark, ledger) + 1
-        tables.write_batch(missing.mapInPandas(send(attempt), LEDGER_SCHEMA), ledger, attempt)
+        tables.write_batch(missing.repartition(writers, "path_id").mapInPandas(send(attempt), LEDGER_SCHEMA), ledger, attempt)
         done = tables.read_one_batch(spark, ledger, LEDGER_SCHEMA, attempt).filter(F.col("error").isNull())
         failures = failures + 1 if done.isEmpty() else 0
 
