@@ -1,6 +1,7 @@
 """Graph algorithms against plain-Python versions on the stored transfers."""
 
 import random
+import time
 from collections import defaultdict, deque
 
 import numpy as np
@@ -273,3 +274,13 @@ def test_every_cycle_is_collapsed(spark):
     exact = {v: {"a": 9, "b": 4, "c": 4}[v[0]] for ring in rings for v in ring} | {"in-a0": 10, "in-b0": 5, "in-c0": 5}
     assert {r.vertex: r.reached for r in ga.reach_counts(df).collect()} == exact
     close_enough({r.vertex: r.reached for r in ga.estimated_reach(df).collect()}, exact)
+
+
+def test_loops_leave_no_shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffles = lambda: {name for name in disk.getAllBlocks().mkString(" ").split() if name.startswith("shuffle_")}
+    before, end = shuffles(), time.monotonic() + 10
+    counts = ga.checkpointed(spark.range(1000).groupBy(F.col("id") % 7).count())
+    while shuffles() - before and time.monotonic() < end:
+        time.sleep(0.1)
+    assert not shuffles() - before and counts.count() == 7
