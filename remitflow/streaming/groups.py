@@ -44,6 +44,22 @@ def last_day(spark: SparkSession, root: str) -> date:
     return tables.read_current(spark, f"{root}/groups").agg(F.max("day")).first()[0] or EPOCH
 
 
+def joining_links(spark: SparkSession, root: str, links: DataFrame) -> DataFrame:
+    """Those of ``links (day, src, dst)`` that may join groups or bring new customers, between the names of groups.
+
+    Links within a present group join nothing, nor do later links between the same two groups. So few are
+    left, however many transfers there are, and adding them day by day gives the same groups.
+    """
+    present = customer_groups(spark, root)
+    named = links.dropna(subset=["src", "dst"])
+    for end in ("src", "dst"):
+        named = named.join(present.toDF(end, f"{end}_group"), end, "left")
+    src, dst = F.coalesce("src_group", "src"), F.coalesce("dst_group", "dst")
+    return checkpointed(named.filter((src != dst) | F.col("src_group").isNull())
+                        .groupBy(F.least(src, dst).alias("src"), F.greatest(src, dst).alias("dst"))
+                        .agg(F.min("day").alias("day")))
+
+
 def add_day(spark: SparkSession, root: str, day: date, edges: DataFrame) -> None:
     """Join the groups that the transfers of ``day`` connect; ``edges (src, dst)`` are their customers.
 
