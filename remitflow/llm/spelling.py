@@ -5,7 +5,8 @@ takes two such bigrams, its pivots, out of its rarest ones, its prefix. Of two
 words one edit apart, the one whose prefix ends with the rarer bigram has a
 pivot in the other's prefix, moved by at most one place. Joining pivots with
 prefixes on bigram, place and length finds all such pairs, and the true
-distance is then checked.
+distance is then checked. Most pairs fail sooner, as their words have too many
+different letters.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitflow.operators.graph_algorithms import checkpointed
@@ -29,7 +30,7 @@ PREFIX = GRAM_LETTERS + 1  # one edit changes at most GRAM_LETTERS bigrams
 # How far a bigram moves and how much the length changes with one edit elsewhere in the word.
 SHIFTS = [(0, -1), (0, 0), (0, 1), (1, 1), (-1, -1)]
 
-GRAM_SCHEMA = "word string, n long, letters int, last long, gram int, place int, pivot boolean"
+GRAM_SCHEMA = "word string, n long, marks long, letters int, last long, gram int, place int, pivot boolean"
 
 
 def words_of_texts(docs: DataFrame) -> DataFrame:
@@ -60,16 +61,25 @@ def _signatures(counts: np.ndarray):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for word, n, grams in zip(batch["word"], batch["n"], batch["grams"], strict=True):
+            for word, n, marks, grams in zip(batch["word"], batch["n"], batch["marks"], batch["grams"], strict=True):
                 ranks = counts[grams] * GRAMS + grams  # rare ones first
                 last = np.partition(ranks, PREFIX - 1)[PREFIX - 1]
                 places = np.nonzero(ranks <= last)[0]  # with all repeats of the last one
                 pivots = set(choose_pivots(places.tolist(), counts[grams[places]].tolist()))
-                rows += [(word, n, len(grams) + 1, last, grams[p], p, p in pivots) for p in places.tolist()]
-            yield pd.DataFrame(rows, columns=["word", "n", "letters", "last", "gram", "place", "pivot"])
+                rows += [(word, n, marks, len(grams) + 1, last, grams[p], p, p in pivots) for p in places.tolist()]
+            yield pd.DataFrame(rows, columns=["word", "n", "marks", "letters", "last", "gram", "place", "pivot"])
     return run
 
 
+def letter_marks(word: str) -> Column:
+    """A bit for each letter that the word has, by its code point modulo 64.
+
+    One edit takes away at most one letter and adds at most one, so it changes two bits at most.
+    """
+    return F.aggregate(F.split(word, ""), F.lit(0).cast("long"), lambda marks, letter: marks.bitwiseOR(
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(letter) % 64)))
+
+
 def near_words(vocabulary: DataFrame) -> DataFrame:
     """``(word, n, near, near_n)``: all ordered pairs of words one edit apart.
 
@@ -82,17 +92,18 @@ def near_words(vocabulary: DataFrame) -> DataFrame:
                 .count().collect()):  # at most GRAMS rows
         counts[row["gram"]] = row["count"]
     grams = F.transform(places, lambda p: (F.crc32(F.substring(F.col("word"), p, F.lit(GRAM_LETTERS))) % GRAMS).cast("int"))
-    marked = checkpointed(vocabulary.select("word", "n", grams.alias("grams"))
+    marked = checkpointed(vocabulary.select("word", "n", letter_marks("word").alias("marks"), grams.alias("grams"))
                           .mapInPandas(_signatures(counts), GRAM_SCHEMA))
     shift = F.explode(F.array(*(F.struct(F.lit(p).alias("place"), F.lit(c).alias("letters")) for p, c in SHIFTS)))
     pivots = marked.filter("pivot").withColumn("shift", shift).select(
-        "word", "n", "last", "gram", (F.col("place") + F.col("shift.place")).alias("place"),
+        "word", "n", "marks", "last", "gram", (F.col("place") + F.col("shift.place")).alias("place"),
         (F.col("letters") + F.col("shift.letters")).alias("letters"))
     others = marked.select(F.col("word").alias("near"), F.col("n").alias("near_n"), F.col("last").alias("near_last"),
-                           "gram", "place", "letters")
+                           F.col("marks").alias("near_marks"), "gram", "place", "letters")
     earlier = F.struct("last", "word") < F.struct(F.col("near_last").alias("last"), F.col("near").alias("word"))
+    alike = F.bit_count(F.col("marks").bitwiseXOR(F.col("near_marks"))) <= 2
     found = pivots.join(others, ["gram", "place", "letters"]).filter(
-        earlier & (F.levenshtein("word", "near", 1) == 1)).select("word", "n", "near", "near_n").distinct()
+        alike & earlier & (F.levenshtein("word", "near", 1) == 1)).select("word", "n", "near", "near_n").distinct()
     both = F.explode(F.array(
         F.struct("word", "n", "near", "near_n"),
         F.struct(F.col("near").alias("word"), F.col("near_n").alias("n"),
